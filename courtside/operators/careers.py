@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from courtside.functions import columns as C
 
-CAREER = Window.partitionBy("player_id").orderBy("season")
+
+def career_window():
+    """A player's seasons in order; careers are short, so partitions stay small."""
+    return Window.partitionBy("player_id").orderBy("season")
 
 
 def training_set(rated: DataFrame, names: DataFrame, consecutive_only: bool = False) -> DataFrame:
@@ -25,12 +28,13 @@ def training_set(rated: DataFrame, names: DataFrame, consecutive_only: bool = Fa
     model. ``consecutive_only`` keeps labels only when the next season
     directly follows.
     """
-    nxt = F.lead("score_100").over(CAREER)
+    career = career_window()
+    nxt = F.lead("score_100").over(career)
     if consecutive_only:
-        nxt = F.when(F.lead("season").over(CAREER) == F.col("season") + 1, nxt)
+        nxt = F.when(F.lead("season").over(career) == F.col("season") + 1, nxt)
     labelled = rated.withColumns({
         "target_next": nxt,
-        "prev_delta": F.col("score_100") - F.lag("score_100").over(CAREER),
+        "prev_delta": F.col("score_100") - F.lag("score_100").over(career),
     })
     kept = labelled.where(F.col("target_next").isNotNull() & F.col("score_100").isNotNull())
     out = kept.join(names, "player_id", "left")
@@ -104,10 +108,11 @@ def densify_seasons(ratings: DataFrame) -> DataFrame:
 
 def moving_average_baseline(ratings: DataFrame, n: int = 3) -> DataFrame:
     """Forecast = mean of this and up to ``n - 1`` previous ratings."""
-    frame = CAREER.rowsBetween(1 - n, 0)
+    career = career_window()
+    frame = career.rowsBetween(1 - n, 0)
     out = ratings.withColumns({
         "forecast": F.avg("score_100").over(frame),
-        "actual_next": F.lead("score_100").over(CAREER),
+        "actual_next": F.lead("score_100").over(career),
     })
     return out.select("player_id", "season", "forecast", "actual_next", (F.col("actual_next") - F.col("forecast")).alias("error"))
 

@@ -78,7 +78,10 @@ def weighted_sum(weights: dict[str, float], prefix: str = "z_") -> F.Column:
 def minmax_0_100(df: DataFrame, col: str, out: str, by: str = "season") -> DataFrame:
     """``100 (x - min) / (max - min)`` within each group; NULL when max = min."""
     rng = df.groupBy(by).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    scaled = F.when(F.col("_hi") > F.col("_lo"), F.lit(100.0) * (F.col(col) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
+    frac = (F.col(col) - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
+    # Clamped and rounded to 1e-9 so summation noise never leaves [0, 100]
+    # and equal scores compare equal.
+    scaled = F.when(F.col("_hi") > F.col("_lo"), F.round(F.least(F.greatest(F.lit(100.0) * frac, F.lit(0.0)), F.lit(100.0)), 9))
     return df.join(rng, by, "left").withColumn(out, scaled).drop("_lo", "_hi")
 
 
@@ -198,6 +201,6 @@ raw AS (SELECT x.player_id, x.season, {_weighted_sql(weights)} AS raw
         FROM features x JOIN moments m ON m.season = x.season),
 rng AS (SELECT season, min(raw) AS lo, max(raw) AS hi FROM raw GROUP BY season),
 ratings AS (SELECT r.player_id, r.season,
-  CASE WHEN g.hi > g.lo THEN 100.0 * (r.raw - g.lo) / (g.hi - g.lo) END AS score_100
+  CASE WHEN g.hi > g.lo THEN round(least(greatest(100.0 * (r.raw - g.lo) / (g.hi - g.lo), 0.0), 100.0), 9) END AS score_100
   FROM raw r JOIN rng g ON g.season = r.season)"""
 
