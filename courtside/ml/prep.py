@@ -82,40 +82,79 @@ class ImputeScale:
         return spark.createDataFrame(rows, "feature string, fill double, mean double, sd double")
 
 
-def impute_scale_stats(train: DataFrame, features: list[str]) -> DataFrame:
-    """One row per feature: median fill and mean and population sd after filling.
-
-    One aggregate pass: the exact interpolated median, and the count, mean
-    and sum of squared deviations of the present values, which combine with
-    the fill for the filled moments.
+def exact_medians(df: DataFrame, features: list[str], accuracy: int = 10000) -> dict[str, float | None]:
+    """Exact interpolated median of each column, without gathering a column in one task.
+
+    Pass 1 finds, per column, approximate quantiles just below and above
+    the middle; their rank error is bounded by ``n / accuracy``, so the two
+    middle values lie between them. Pass 2 counts the values under the lower
+    bound and the distinct values (with counts) inside the bracket, a small
+    share of the data. Walking those counts gives the exact middle values.
     """
-    aggs = [F.count(F.lit(1)).alias("_N")]
+    eps = 3.0 / accuracy
+    lo_p, hi_p = max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)
+    aggs = []
     for f in features:
         x = F.col(f).cast("double")
-        aggs += [
-            F.percentile(x, 0.5).alias(f"_q_{f}"),
-            F.count(x).alias(f"_n_{f}"),
-            F.avg(x).alias(f"_m_{f}"),
-            (F.var_pop(x) * F.count(x)).alias(f"_ss_{f}"),
-        ]
-    one = train.agg(*aggs)
-    parts = []
+        aggs += [F.count(x).alias(f"_n_{f}"), F.percentile_approx(x, [lo_p, hi_p], accuracy).alias(f"_b_{f}")]
+    first = df.agg(*aggs).first()
+    bounds = {}
     for f in features:
-        q, n, m, ss, N = (F.col(f"_q_{f}"), F.col(f"_n_{f}").cast("double"), F.col(f"_m_{f}"), F.col(f"_ss_{f}"), F.col("_N").cast("double"))
-        k = N - n
-        mf = (n * m + k * q) / N
-        var = (ss + n * (m - mf) * (m - mf) + k * (q - mf) * (q - mf)) / N
-        parts += [F.lit(f), q, mf, F.sqrt(var)]
-    return one.select(F.stack(F.lit(len(features)), *parts).alias("feature", "fill", "mean", "sd"))
+        n, b = first[f"_n_{f}"], first[f"_b_{f}"]
+        if n and b:
+            bounds[f] = (n, b[0], b[1])
+    out: dict[str, float | None] = {f: None for f in features}
+    if not bounds:
+        return out
+    below = [F.count(F.when(F.col(f).cast("double") < F.lit(lo), 1)).alias(f"_u_{f}") for f, (_, lo, _) in bounds.items()]
+    under = df.agg(*below).first()
+    pairs = []
+    for f, (_, lo, hi) in bounds.items():
+        x = F.col(f).cast("double")
+        pairs += [F.lit(f), F.when((x >= F.lit(lo)) & (x <= F.lit(hi)), x)]
+    inside = (
+        df.select(F.stack(F.lit(len(bounds)), *pairs).alias("feature", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("feature", "value").count()
+        .collect()
+    )
+    by: dict[str, list[tuple[float, int]]] = {}
+    for r in inside:
+        by.setdefault(r["feature"], []).append((r["value"], r["count"]))
+    for f, (n, _, _) in bounds.items():
+        ks = [(n - 1) // 2, n // 2]
+        seen = under[f"_u_{f}"]
+        vals = {}
+        for v, c in sorted(by.get(f, [])):
+            for k in ks:
+                if k not in vals and seen <= k < seen + c:
+                    vals[k] = v
+            seen += c
+        if all(k in vals for k in ks):
+            out[f] = (vals[ks[0]] + vals[ks[1]]) / 2.0
+    return out
+
+
+def impute_scale_stats(spark, train: DataFrame, features: list[str]) -> DataFrame:
+    """One row per feature: median fill, and mean and population sd after filling."""
+    return fit_impute_scale(train, features).table(spark)
 
 
 def fit_impute_scale(train: DataFrame, features: list[str]) -> ImputeScale:
-    """Learn the constants on training rows (one model-sized collect)."""
-    rows = impute_scale_stats(train, features).collect()
-    by = {r["feature"]: r for r in rows}
+    """Learn fill values and standardisation constants on training rows.
+
+    Exact medians (see ``exact_medians``), then one aggregate for the
+    moments of the filled columns. Only per-feature constants reach the
+    driver.
+    """
+    fill = exact_medians(train, features)
+    aggs = []
+    for f in features:
+        x = F.coalesce(F.col(f).cast("double"), F.lit(fill[f]).cast("double"))
+        aggs += [F.avg(x).alias(f"_m_{f}"), F.stddev_pop(x).alias(f"_s_{f}")]
+    r = train.agg(*aggs).first()
     return ImputeScale(
-        list(features),
-        {f: by[f]["fill"] for f in features},
-        {f: by[f]["mean"] for f in features},
-        {f: by[f]["sd"] for f in features},
+        list(features), fill,
+        {f: r[f"_m_{f}"] for f in features},
+        {f: r[f"_s_{f}"] for f in features},
     )

@@ -19,8 +19,8 @@ def career_window():
     return Window.partitionBy("player_id").orderBy("season")
 
 
-def training_set(rated: DataFrame, names: DataFrame, consecutive_only: bool = False) -> DataFrame:
-    """Each rated player-season labelled with the next observed season's rating.
+def labelled_rows(rated: DataFrame, names: DataFrame, consecutive_only: bool = False) -> DataFrame:
+    """Every rated player-season with ``prev_delta``, ``target_next`` (NULL when none) and the name.
 
     ``rated`` is ``player_ratings(..., keep_features=True)`` and ``names`` one
     name per player. ``prev_delta`` is the change from the previous rated
@@ -36,13 +36,18 @@ def training_set(rated: DataFrame, names: DataFrame, consecutive_only: bool = Fa
         "target_next": nxt,
         "prev_delta": F.col("score_100") - F.lag("score_100").over(career),
     })
-    kept = labelled.where(F.col("target_next").isNotNull() & F.col("score_100").isNotNull())
-    out = kept.join(names, "player_id", "left")
+    out = labelled.join(names, "player_id", "left")
     front = ["player_id", "season", "player_name", "score_100", "prev_delta", "target_next"]
     rest = [c for c in rated.columns if c not in front]
     return out.select(*front, *rest)
 
 
+def training_set(rated: DataFrame, names: DataFrame, consecutive_only: bool = False) -> DataFrame:
+    """Each rated player-season labelled with the next observed season's rating."""
+    rows = labelled_rows(rated, names, consecutive_only)
+    return rows.where(F.col("target_next").isNotNull() & F.col("score_100").isNotNull())
+
+
 def career_summary(ratings: DataFrame) -> DataFrame:
     """Career mean, seasons, sample sd, peak and peak over mean per player."""
     scored = ratings.where(F.col("score_100").isNotNull())
