@@ -42,6 +42,11 @@ def knn(
     """
     carry = carry or []
     f0, f1 = features[0], features[1 % len(features)]
+    # Of training rows with identical features only the k lowest keys can
+    # ever be chosen, so a heavily repeated point is cut to k rows (a group
+    # limit that Spark also applies before the shuffle).
+    same = Window.partitionBy(*features).orderBy(train_key)
+    train = train.withColumn("_dup", F.row_number().over(same)).where(F.col("_dup") <= k).drop("_dup")
     b = train.agg(
         F.count(F.lit(1)).alias("n"),
         (F.max(f0) - F.min(f0)).alias("sx"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -342,3 +342,29 @@ def classification_report(pred: DataFrame, label: str = "label", prediction: str
         .unionByName(weighted.select(F.lit("weighted avg").alias("class"), "precision", "recall", "f1", F.col("support").cast("long")))
         .unionByName(acc)
     )
+
+
+def f_screen(df: DataFrame, features: list[str], label: str, k: int = 15) -> DataFrame:
+    """Univariate F statistic of each feature against ``label``; the best ``k`` are selected.
+
+    ``r`` is Pearson's correlation over the given rows (NULL for a constant
+    column), ``F = (n - 2) r^2 / (1 - r^2)`` (NULL when r is NULL or |r| = 1).
+    One aggregate pass; the ranking runs on one row per feature.
+    """
+    y = F.col(label).cast("double")
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for f in features:
+        x = F.col(f).cast("double")
+        aggs += [F.regr_sxy(y, x).alias(f"_xy_{f}"), F.regr_sxx(y, x).alias(f"_xx_{f}"), F.regr_syy(y, x).alias(f"_yy_{f}")]
+    one = df.agg(*aggs)
+    parts = []
+    for f in features:
+        xx, yy, xy = F.col(f"_xx_{f}"), F.col(f"_yy_{f}"), F.col(f"_xy_{f}")
+        parts += [F.lit(f), F.when((xx > 0) & (yy > 0), xy / F.sqrt(xx * yy))]
+    long = one.select("_n", F.stack(F.lit(len(features)), *parts).alias("feature", "r"))
+    fs = long.withColumn(
+        "f_score",
+        F.when(F.col("r").isNotNull() & (F.abs("r") < 1), (F.col("_n") - 2) * F.col("r") * F.col("r") / (1 - F.col("r") * F.col("r"))),
+    )
+    rank = F.row_number().over(Window.orderBy(F.col("f_score").desc_nulls_last(), "feature"))
+    return fs.select("feature", "r", "f_score", rank.cast("int").alias("rank")).withColumn("selected", F.col("rank") <= k)
