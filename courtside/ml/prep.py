@@ -87,7 +87,7 @@ def exact_medians(df: DataFrame, features: list[str], accuracy: int = 10000) ->
 
     Pass 1 finds, per column, approximate quantiles just below and above
     the middle; their rank error is bounded by ``n / accuracy``, so the two
-    middle values lie between them. Pass 2 counts the values under the lower
+    middle values lie between them or are the nearest values outside. Pass 2 counts the values under the lower
     bound and the distinct values (with counts) inside the bracket, a small
     share of the data. Walking those counts gives the exact middle values.
     """
@@ -107,6 +107,9 @@ def exact_medians(df: DataFrame, features: list[str], accuracy: int = 10000) ->
     if not bounds:
         return out
     below = [F.count(F.when(F.col(f).cast("double") < F.lit(lo), 1)).alias(f"_u_{f}") for f, (_, lo, _) in bounds.items()]
+    # The first value above a bracket can hold the upper middle rank when columns are short.
+    below += [F.min(F.when(F.col(f).cast("double") > F.lit(hi), F.col(f).cast("double"))).alias(f"_a_{f}") for f, (_, _, hi) in bounds.items()]
+    below += [F.max(F.when(F.col(f).cast("double") < F.lit(lo), F.col(f).cast("double"))).alias(f"_z_{f}") for f, (_, lo, _) in bounds.items()]
     under = df.agg(*below).first()
     pairs = []
     for f, (_, lo, hi) in bounds.items():
@@ -125,7 +128,11 @@ def exact_medians(df: DataFrame, features: list[str], accuracy: int = 10000) ->
         ks = [(n - 1) // 2, n // 2]
         seen = under[f"_u_{f}"]
         vals = {}
-        for v, c in sorted(by.get(f, [])):
+        extra = [(under[f"_a_{f}"], 1)] if under[f"_a_{f}"] is not None else []
+        if under[f"_z_{f}"] is not None:
+            extra.append((under[f"_z_{f}"], 1))
+            seen -= 1
+        for v, c in sorted(by.get(f, []) + extra):
             for k in ks:
                 if k not in vals and seen <= k < seen + c:
                     vals[k] = v

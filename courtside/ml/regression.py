@@ -133,26 +133,42 @@ def project_ratings(
 
     Step h predicts ``clip(b + sum w x)`` (NULL features count as 0), then
     feeds the prediction back as ``score_100``, sets ``prev_delta`` to the
-    change, and ages age, experience and season by one. The steps are
-    unrolled into column expressions over one row per player, so the whole
-    projection is a single narrow stage after the latest-row pick.
+    change, and ages age, experience and season by one. The features that
+    never change are summed once; the steps run inside one ``aggregate``
+    over ``sequence(1, horizon)``, so the plan stays the same size for any
+    horizon and each player's row is rolled forward in a single task.
     """
-    keep = [c for c in rows.columns if c != "player_id" and (c in weights or c in ("score_100", "prev_delta", "age", "exp", "season"))]
+    moving = ["score_100", "prev_delta", "age", "exp", "season"]
+    keep = [c for c in rows.columns if c != "player_id" and (c in weights or c in moving)]
     latest = rows.groupBy("player_id").agg(F.max_by(F.struct(*keep), "season").alias("r"))
-    state = latest.select("player_id", F.col("r.season").alias("_start"), "r.*")
-    for h in range(1, horizon + 1):
-        lin = F.lit(float(intercept))
-        for f, w in weights.items():
-            lin = lin + F.lit(float(w)) * F.coalesce(F.col(f).cast("double"), F.lit(0.0))
-        pred = C.clip(lin)
-        step = {f"_p{h}": pred, "score_100": pred, "prev_delta": pred - F.col("score_100")}
-        step.update({f: F.col(f) + 1 for f in ("age", "exp", "season") if f in keep})
-        state = state.withColumns(step)
-    stacked = F.stack(F.lit(horizon), *[x for h in range(1, horizon + 1) for x in (F.lit(h), F.col(f"_p{h}"))])
-    return state.select("player_id", "_start", stacked.alias("horizon", "pred_score")).select(
+    state = latest.select("player_id", "r.*")
+
+    def x(c: str) -> F.Column:
+        return F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if c in state.columns else F.lit(0.0)
+
+    base = F.lit(float(intercept))
+    for f, w in weights.items():
+        if f not in moving:
+            base = base + F.lit(float(w)) * x(f)
+    start = F.struct(*[x(c).alias(c) for c in moving], F.array().cast("array<double>").alias("preds"))
+    wt = {c: F.lit(float(weights.get(c, 0.0))) for c in moving}
+
+    def step(acc, _h):
+        lin = F.col("_base") + sum((wt[c] * acc[c] for c in moving), F.lit(0.0))
+        pred = F.least(F.greatest(lin, F.lit(0.0)), F.lit(100.0))
+        return F.struct(
+            pred.alias("score_100"), (pred - acc["score_100"]).alias("prev_delta"),
+            (acc["age"] + 1).alias("age"), (acc["exp"] + 1).alias("exp"), (acc["season"] + 1).alias("season"),
+            F.concat(acc["preds"], F.array(pred)).alias("preds"),
+        )
+
+    rolled = state.select("player_id", F.col("season").alias("_start"), base.alias("_base"), start.alias("_s"))
+    preds = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.col("_s"), step)["preds"]
+    out = rolled.select("player_id", "_start", F.posexplode(preds).alias("_i", "pred_score"))
+    return out.select(
         "player_id",
-        F.col("horizon").cast("int").alias("horizon"),
-        (F.col("_start") + F.col("horizon")).cast("int").alias("season_projected"),
+        (F.col("_i") + 1).cast("int").alias("horizon"),
+        (F.col("_start") + F.col("_i") + 1).cast("int").alias("season_projected"),
         F.col("pred_score").cast("double").alias("pred_score"),
     )
 

@@ -368,3 +368,52 @@ def f_screen(df: DataFrame, features: list[str], label: str, k: int = 15) -> Dat
     )
     rank = F.row_number().over(Window.orderBy(F.col("f_score").desc_nulls_last(), "feature"))
     return fs.select("feature", "r", "f_score", rank.cast("int").alias("rank")).withColumn("selected", F.col("rank") <= k)
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
+    """Exact interpolated quantiles (rank ``p * (n - 1)``) per group, without holding a group in one task.
+
+    Pass 1 sketches each group's values (``percentile_approx``, bounded
+    memory) and takes bounds just below and above every wanted rank; the
+    sketch's rank error is under ``n / accuracy``, so the exact values lie
+    inside. Pass 2 counts the values under each lower bound and the
+    distinct values inside each bracket, a small share of the data; a
+    running count over those brackets finds the two values around the rank.
+    Returns (by..., p, quantile).
+    """
+    by = list(by or [])
+    m = len(probs)
+    eps = 3.0 / accuracy
+    v = F.col(value).cast("double")
+    base = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
+    bounds = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
+    sk = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", bounds, accuracy).alias("_b"))
+    joined = base.join(sk, by) if by else base.crossJoin(sk)
+    lo = [F.col("_b")[i] for i in range(m)]
+    hi = [F.col("_b")[m + i] for i in range(m)]
+    below = joined.groupBy(*by).agg(
+        F.first("_n").alias("_n"),
+        *[F.count_if(F.col("_v") < lo[i]).alias(f"_u{i}") for i in range(m)],
+        *[F.min(F.when(F.col("_v") > hi[i], F.col("_v"))).alias(f"_a{i}") for i in range(m)],
+        *[F.max(F.when(F.col("_v") < lo[i], F.col("_v"))).alias(f"_z{i}") for i in range(m)],
+    )
+    hit = F.filter(F.sequence(F.lit(0), F.lit(m - 1)), lambda i: (F.col("_v") >= F.col("_b")[i]) & (F.col("_v") <= F.col("_b")[i + m]))
+    inside = joined.select(*by, "_v", F.explode(hit).alias("_i")).groupBy(*by, "_i", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    under = below.select(*by, "_n", F.stack(F.lit(m), *[x for i in range(m) for x in (F.lit(i), F.col(f"_u{i}"), F.col(f"_a{i}"), F.col(f"_z{i}"))]).alias("_i", "_u", "_a", "_z"))
+    # The sketch's ranks follow p * n, the interpolation p * (n - 1): on short
+    # groups a wanted rank can sit one place outside the bracket, so the last
+    # value below and the first value above it join the bracket as one rank each.
+    edge = lambda c: under.where(F.col(c).isNotNull()).select(*by, "_i", F.col(c).alias("_v"), F.lit(1).cast("long").alias("_c"))
+    inside = inside.unionByName(edge("_a")).unionByName(edge("_z"))
+    under = under.select(*by, "_n", "_i", (F.col("_u") - F.when(F.col("_z").isNotNull(), 1).otherwise(0)).alias("_u"))
+    w = Window.partitionBy(*by, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = inside.join(under, [*by, "_i"]).withColumn("_end", F.col("_u") + F.sum("_c").over(w))
+    ranks = ranks.withColumn("_start", F.col("_end") - F.col("_c"))
+    p = F.element_at(F.array(*[F.lit(float(x)) for x in probs]), F.col("_i") + 1)
+    pos = p * (F.col("_n") - 1)
+    k0, k1 = F.floor(pos), F.ceil(pos)
+    at = lambda k: F.max(F.when((F.col("_start") <= k) & (k < F.col("_end")), F.col("_v")))
+    got = ranks.groupBy(*by, "_i").agg(at(k0).alias("_v0"), at(k1).alias("_v1"), F.first(pos - k0).alias("_f"))
+    return got.select(
+        *by, p.alias("p"), (F.col("_v0") + F.col("_f") * (F.col("_v1") - F.col("_v0"))).alias("quantile")
+    )
