@@ -39,12 +39,17 @@ def split_train(spark: SparkSession, root: str, cutoff: int = M.TRAIN_CUTOFF) ->
     return t.where(F.col("side") == "train"), t.where(F.col("side") == "test")
 
 
-def fitted_models(spark: SparkSession, root: str, cutoff: int = M.TRAIN_CUTOFF) -> dict[str, RG.LinearModel]:
-    train, _ = split_train(spark, root, cutoff)
+def fit_models(training_rows: DataFrame, cutoff: int = M.TRAIN_CUTOFF) -> dict[str, RG.LinearModel]:
+    """The four linear models fitted on the training seasons of ``training_rows``."""
+    train = M.temporal_split(training_rows, cutoff).where(F.col("side") == "train")
     prep = M.fit_impute_scale(train, M.MODEL_FEATURES)
     return RG.fit_linear_models(train, prep)
 
 
+def fitted_models(spark: SparkSession, root: str, cutoff: int = M.TRAIN_CUTOFF) -> dict[str, RG.LinearModel]:
+    return fit_models(training(spark, root), cutoff)
+
+
 # --- registered jobs ---------------------------------------------------------
 
 def temporal_split(spark: SparkSession, root: str, cutoff: int = M.TRAIN_CUTOFF) -> DataFrame:

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from courtside.functions import columns as C
 from courtside.ml import regression as RG
+from courtside.operators import careers as K
 from courtside.operators import players as P
 from courtside.operators import stats as ST
 from courtside.plans import linkage as PL
 from courtside.plans import models as PM
 from courtside.plans import players as PP
 from courtside.plans import team_models as TM
+from courtside.session import materialize
 from courtside.sources.tables import read_table
 
 # Metrics set beside the league mean when none are given.
@@ -77,16 +79,31 @@ def build_mart(
 
 
 def mart(spark: SparkSession, root: str, projections: bool = True) -> DataFrame:
+    """The serving table from the raw tables.
+
+    The rated feature table is stored once; features, ratings, archetypes,
+    the training rows and the projections all branch from that copy rather
+    than each recomputing it from the box scores.
+    """
     games = PP.clean_games(spark, root)
+    names = materialize(P.player_names(games))
+    rated = materialize(PP.ratings(spark, root, keep_features=True))
+    feats = rated.select(*P.FEATURE_COLUMNS)
+    proj = None
+    if projections:
+        rows = K.labelled_rows(rated, names)
+        training = materialize(rows.where(F.col("target_next").isNotNull() & F.col("score_100").isNotNull()))
+        b, w = PM.fit_models(training)["ridge"].raw()
+        proj = RG.project_ratings(rows.where(F.col("score_100").isNotNull()), b, w)
     return build_mart(
-        PP.features(spark, root),
-        P.player_names(games),
+        feats,
+        names,
         read_table(spark, root, "franchises"),
         PP.rosters(spark, root).select("player_id", "season", "position"),
-        ratings=PP.ratings(spark, root),
-        archetypes=TM.player_archetypes(spark, root),
+        ratings=rated.select("player_id", "season", "score_100"),
+        archetypes=TM.archetypes(feats),
         external=PL.external_metrics(spark, root),
-        projections=PM.rating_projections(spark, root) if projections else None,
+        projections=proj,
     )
 
 
