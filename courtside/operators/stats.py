@@ -2,10 +2,10 @@
 
 Reports over many columns are computed in one aggregate pass (or one
 unpivot and grouped aggregate), never one Spark job per column. Exact
-quantiles use ``percentile`` (linear interpolation between order
-statistics); it keeps one count per distinct value, which suits the derived
-player-season and team tables these reports run on. Over raw game lines use
-``approx_quantiles``, whose memory is fixed by its accuracy.
+quantiles (linear interpolation between order statistics) come from
+``exact_quantiles``: a fixed-memory sketch brackets each wanted rank and
+only the values inside the bracket are counted exactly, so no group is
+gathered in one task. ``approx_quantiles`` gives sketch-only deciles.
 """
 
 from __future__ import annotations
@@ -42,16 +42,15 @@ def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Count, mean, sample sd, min, interpolated quartiles and max per column."""
     cols = cols or numeric_columns(df)
     long = unpivot_values(df, cols)
-    return long.groupBy("column").agg(
+    moments = long.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sd"),
         F.min("value").alias("min"),
-        F.percentile("value", 0.25).alias("q1"),
-        F.percentile("value", 0.5).alias("median"),
-        F.percentile("value", 0.75).alias("q3"),
         F.max("value").alias("max"),
     )
+    q = quartiles(long.where(F.col("value").isNotNull()), ["column"])
+    return moments.join(q, "column", "left").select("column", "count", "mean", "sd", "min", "q1", "median", "q3", "max")
 
 
 def null_report(df: DataFrame) -> DataFrame:
@@ -122,12 +121,16 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     return out.select((F.col("a") + F.col("j") * F.col("step")).alias("x"), dens.alias("density"))
 
 
+def quartiles(df: DataFrame, by: list[str], value: str = "value") -> DataFrame:
+    """Exact interpolated q1, median and q3 per group (see ``exact_quantiles``)."""
+    q = exact_quantiles(df, value, [0.25, 0.5, 0.75], by)
+    return q.groupBy(*by).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n) for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
+    )
+
+
 def quartile_fences(df: DataFrame, by: list[str], value: str = "value") -> DataFrame:
-    return df.groupBy(*by).agg(
-        F.percentile(value, 0.25).alias("q1"),
-        F.percentile(value, 0.5).alias("median"),
-        F.percentile(value, 0.75).alias("q3"),
-    ).withColumns({
+    return quartiles(df, by, value).withColumns({
         "iqr": F.col("q3") - F.col("q1"),
         "lo_fence": F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1")),
         "hi_fence": F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")),

@@ -253,3 +253,57 @@ def rating_by_age_bucket_job(spark: SparkSession, root: str) -> DataFrame:
 
 def reference_peer_job(spark: SparkSession, root: str) -> DataFrame:
     return reference_peer(mart(spark, root, projections=False))
+
+
+# --- reference SQL (DuckDB) for the queries that do not depend on fitted models ---------
+
+_POSITION_NAME_SQL = "CASE upper(trim(ro.position)) " + " ".join(
+    f"WHEN '{k}' THEN '{v}'" for k, v in C.POSITION_NAMES.items()
+) + " ELSE ro.position END"
+
+_MART_WITH = "WITH " + PP._BASE + "," + PP.R.ratings_cte().strip() + f""",
+mart AS (
+  SELECT f.*, r.score_100, ro.position, {_POSITION_NAME_SQL} AS position_name, fr.abbreviation AS team_abbreviation
+  FROM features f
+  LEFT JOIN ratings r ON r.player_id = f.player_id AND r.season = f.season
+  LEFT JOIN roster ro ON ro.player_id = f.player_id AND ro.season = f.season
+  LEFT JOIN franchises fr ON fr.team_id = f.team_id
+)"""
+
+RATING_BY_AGE_BUCKET_SQL = _MART_WITH + """,
+b AS (
+  SELECT CASE WHEN age > 18 AND age <= 22 THEN '(18, 22]' WHEN age > 22 AND age <= 26 THEN '(22, 26]'
+              WHEN age > 26 AND age <= 30 THEN '(26, 30]' WHEN age > 30 AND age <= 34 THEN '(30, 34]'
+              WHEN age > 34 AND age <= 40 THEN '(34, 40]' END AS bucket, score_100
+  FROM mart
+)
+SELECT bucket, count(*) AS n, avg(score_100) AS mean, quantile_cont(score_100, 0.25) AS q1,
+  quantile_cont(score_100, 0.5) AS median, quantile_cont(score_100, 0.75) AS q3
+FROM b WHERE bucket IS NOT NULL AND score_100 IS NOT NULL GROUP BY bucket
+"""
+
+PLAYER_SNAPSHOT_SQL = _MART_WITH + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY season DESC) AS last_rn,
+    row_number() OVER (PARTITION BY player_id ORDER BY season) AS first_rn
+  FROM mart
+)
+SELECT l.player_id, l.season AS latest_season, l.score_100, l.age, l.position_name,
+  d.season AS debut_season, d.team_abbreviation AS debut_team, d.position_name AS debut_position
+FROM ranked l JOIN ranked d ON d.player_id = l.player_id AND d.first_rn = 1
+WHERE l.last_rn = 1
+"""
+
+PLAYER_VS_LEAGUE_SQL = _MART_WITH + """,
+p AS (SELECT min(player_id) AS pid FROM mart),
+mine AS (SELECT m.* FROM mart m, p WHERE m.player_id = p.pid),
+league AS (
+  SELECT season, avg(pts_mean) AS pts_mean, avg(reb_mean) AS reb_mean, avg(ast_mean) AS ast_mean,
+    avg(score_100) AS score_100
+  FROM mart WHERE season IN (SELECT season FROM mine) GROUP BY season
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT m.season, '{x}' AS metric, CAST(m.{x} AS DOUBLE) AS player_value, l.{x} AS league_mean "
+    f"FROM mine m JOIN league l ON l.season = m.season"
+    for x in VERSUS_METRICS
+) + "\n"
