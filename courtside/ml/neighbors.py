@@ -49,12 +49,17 @@ def knn(
     train = train.withColumn("_dup", F.row_number().over(same)).where(F.col("_dup") <= k).drop("_dup")
     b = train.agg(
         F.count(F.lit(1)).alias("n"),
-        (F.max(f0) - F.min(f0)).alias("sx"),
-        (F.max(f1) - F.min(f1)).alias("sy"),
+        F.min(f0).alias("x0"), F.max(f0).alias("x1"), F.min(f1).alias("y0"), F.max(f1).alias("y1"),
     ).first()
+    qb = queries.agg(F.min(f0).alias("x0"), F.max(f0).alias("x1"), F.min(f1).alias("y0"), F.max(f1).alias("y1")).first()
     n = b["n"]
     width = max(math.sqrt(36.0 * 4 * k / max(n, 1)), 1e-3)
-    r_max = int(math.ceil(max(b["sx"] or 0.0, b["sy"] or 0.0) / width)) + 1
+    # The last ring must reach every training cell from every query cell.
+    lo_x = min(v for v in (b["x0"], qb["x0"]) if v is not None) if b["x0"] is not None else 0.0
+    hi_x = max(v for v in (b["x1"], qb["x1"]) if v is not None) if b["x1"] is not None else 0.0
+    lo_y = min(v for v in (b["y0"], qb["y0"]) if v is not None) if b["y0"] is not None else 0.0
+    hi_y = max(v for v in (b["y1"], qb["y1"]) if v is not None) if b["y1"] is not None else 0.0
+    r_max = int(math.ceil(max(hi_x - lo_x, hi_y - lo_y) / width)) + 1
     t = train.select(
         F.col(train_key).alias("_tk"), *[F.col(f).cast("double").alias(f"t_{f}") for f in features],
         *[F.col(c).alias(f"_c_{c}") for c in carry],

@@ -150,11 +150,15 @@ def project_ratings(
     for f, w in weights.items():
         if f not in moving:
             base = base + F.lit(float(w)) * x(f)
-    start = F.struct(*[x(c).alias(c) for c in moving], F.array().cast("array<double>").alias("preds"))
+    def raw(c: str) -> F.Column:
+        return F.col(c).cast("double") if c in state.columns else F.lit(None).cast("double")
+
+    # Unknown age or experience stays unknown as it is carried forward, and counts as 0.
+    start = F.struct(*[raw(c).alias(c) for c in moving], F.array().cast("array<double>").alias("preds"))
     wt = {c: F.lit(float(weights.get(c, 0.0))) for c in moving}
 
     def step(acc, _h):
-        lin = F.col("_base") + sum((wt[c] * acc[c] for c in moving), F.lit(0.0))
+        lin = F.col("_base") + sum((wt[c] * F.coalesce(acc[c], F.lit(0.0)) for c in moving), F.lit(0.0))
         pred = F.least(F.greatest(lin, F.lit(0.0)), F.lit(100.0))
         return F.struct(
             pred.alias("score_100"), (pred - acc["score_100"]).alias("prev_delta"),
