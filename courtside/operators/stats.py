@@ -174,48 +174,110 @@ def sigma_outliers(df: DataFrame, cols: list[str], k: float = 3.0) -> DataFrame:
     return out.withColumn("share", F.col("outliers") / F.col("n"))
 
 
-def _pair_aggs(cols: list[str]) -> tuple[list[F.Column], list[tuple[str, str, str]]]:
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            aggs += [F.count_if(both).alias(f"_n{tag}"), pearson(a, b).alias(f"_r{tag}")]
-            pairs.append((a, b, tag))
-    return aggs, pairs
-
-
-def _pairs_long(wide: DataFrame, pairs: list[tuple[str, str, str]], keys: list[str]) -> DataFrame:
-    entries = []
-    for a, b, tag in pairs:
-        r = F.col(f"_r{tag}")
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        r = F.when(F.col(f"_n{tag}") >= 2, r)
-        entries.append((a, b, F.col(f"_n{tag}"), r))
-        if a != b:
-            entries.append((b, a, F.col(f"_n{tag}"), r))
-    stack = F.stack(F.lit(len(entries)), *[x for a, b, n, r in entries for x in (F.lit(a), F.lit(b), n, r)])
-    return wide.select(*keys, stack.alias("col_a", "col_b", "n", "r"))
+def pairwise_moments(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
+    """Per group and column pair (i <= j): shared-row count, sums, squares, cross products, min and max.
+
+    Values are centred by their group-free column means first (one small
+    aggregate), then each Arrow batch computes its partial statistics as
+    masked matrix products in numpy (``mapInPandas``); a grouped sum over
+    (group, i, j) combines them. The plan has the same size for any number
+    of columns, and only p*p rows per batch cross the shuffle.
+    """
+    import numpy as np
+    import pandas as pd
+
+    by = list(by or [])
+    p = len(cols)
+    x = df.select(*by, *[F.col(c).cast("double").alias(f"_x{k}") for k, c in enumerate(cols)])
+    means = x.agg(*[F.avg(f"_x{k}").alias(f"_x{k}") for k in range(p)]).first()
+    centre = [float(means[f"_x{k}"]) if means[f"_x{k}"] is not None else 0.0 for k in range(p)]
+    key_fields = [f for f in x.schema.fields if f.name in by]
+    out_schema = T.StructType(key_fields + [
+        T.StructField(n, t) for n, t in [
+            ("i", T.IntegerType()), ("j", T.IntegerType()), ("n", T.DoubleType()), ("sa", T.DoubleType()),
+            ("sb", T.DoubleType()), ("saa", T.DoubleType()), ("sbb", T.DoubleType()), ("sab", T.DoubleType()),
+            ("amin", T.DoubleType()), ("amax", T.DoubleType()), ("bmin", T.DoubleType()), ("bmax", T.DoubleType()),
+        ]
+    ])
+    iu, ju = np.triu_indices(p)
+
+    def stats(frame: pd.DataFrame) -> dict:
+        a = frame[[f"_x{k}" for k in range(p)]].to_numpy(dtype="float64") - np.array(centre)
+        m = ~np.isnan(a)
+        a0 = np.where(m, a, 0.0)
+        mf = m.astype("float64")
+        n = mf.T @ mf
+        sa = a0.T @ mf
+        saa = (a0 * a0).T @ mf
+        sab = a0.T @ a0
+        lo = np.full((p, p), np.inf)
+        hi = np.full((p, p), -np.inf)
+        for j in range(p):
+            rows = m[:, j]
+            if rows.any():
+                sub = np.where(m[rows], a[rows], np.nan)
+                with np.errstate(all="ignore"):
+                    lo[:, j] = np.where(m[rows].any(axis=0), np.nanmin(np.where(m[rows], sub, np.inf), axis=0), np.inf)
+                    hi[:, j] = np.where(m[rows].any(axis=0), np.nanmax(np.where(m[rows], sub, -np.inf), axis=0), -np.inf)
+        return {
+            "i": iu, "j": ju, "n": n[iu, ju], "sa": sa[iu, ju], "sb": sa[ju, iu], "saa": saa[iu, ju], "sbb": saa[ju, iu],
+            "sab": sab[iu, ju], "amin": lo[iu, ju], "amax": hi[iu, ju], "bmin": lo[ju, iu], "bmax": hi[ju, iu],
+        }
+
+    def partials(batches):
+        for frame in batches:
+            if frame.empty:
+                continue
+            groups = frame.groupby(by, dropna=False, sort=False) if by else [((), frame)]
+            for key, g in groups:
+                d = stats(g)
+                key = key if isinstance(key, tuple) else (key,)
+                for name, v in zip(by, key):
+                    d[name] = [v] * len(iu)
+                out = pd.DataFrame(d)
+                yield out[[f.name for f in out_schema.fields]]
+
+    part = x.mapInPandas(partials, out_schema)
+    inf = float("inf")
+    return part.groupBy(*by, "i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        F.min(F.when(F.col("amin") != inf, F.col("amin"))).alias("amin"),
+        F.max(F.when(F.col("amax") != -inf, F.col("amax"))).alias("amax"),
+        F.min(F.when(F.col("bmin") != inf, F.col("bmin"))).alias("bmin"),
+        F.max(F.when(F.col("bmax") != -inf, F.col("bmax"))).alias("bmax"),
+    )
+
+
+def _pairs_from_moments(mom: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
+    n = F.col("n")
+    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    constant = (F.col("amin") == F.col("amax")) | (F.col("bmin") == F.col("bmax"))
+    r = F.when((n >= 2) & ~constant & (sxx > 0) & (syy > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
+    r = F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    names = F.array(*[F.lit(c) for c in cols])
+    base = mom.select(*by, "i", "j", n.cast("long").alias("n"), r.alias("r"))
+    fwd = base.select(*by, F.element_at(names, F.col("i") + 1).alias("col_a"), F.element_at(names, F.col("j") + 1).alias("col_b"), "n", "r")
+    back = base.where(F.col("i") != F.col("j")).select(
+        *by, F.element_at(names, F.col("j") + 1).alias("col_a"), F.element_at(names, F.col("i") + 1).alias("col_b"), "n", "r"
+    )
+    return fwd.unionByName(back)
 
 
 def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Pearson r of every ordered pair of columns with pairwise deletion.
 
-    All pairs come from one aggregate; r is NULL when n < 2 or a column is
+    r is NULL when fewer than two rows share both values or a column is
     constant on the shared rows.
     """
     cols = cols or numeric_columns(df)
-    casted = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs, pairs = _pair_aggs(cols)
-    return _pairs_long(casted.agg(*aggs), pairs, [])
+    return _pairs_from_moments(pairwise_moments(df, cols), cols, [])
 
 
 def correlation_by_group(df: DataFrame, cols: list[str], by: str = "season") -> DataFrame:
     """The correlation matrix within each group."""
-    casted = df.select(by, *[F.col(c).cast("double").alias(c) for c in cols])
-    aggs, pairs = _pair_aggs(cols)
-    return _pairs_long(casted.groupBy(by).agg(*aggs), pairs, [by])
+    return _pairs_from_moments(pairwise_moments(df.where(F.col(by).isNotNull()), cols, [by]), cols, [by])
 
 
 def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:

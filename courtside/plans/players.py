@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from courtside.operators import games as G
 from courtside.operators import players as P
 from courtside.operators import rating as R
+from courtside.session import materialize
 from courtside.sources.tables import read_table
 
 
@@ -34,7 +35,13 @@ def features(spark: SparkSession, root: str, keep_extra: bool = False) -> DataFr
 
 
 def ratings(spark: SparkSession, root: str, keep_features: bool = False) -> DataFrame:
-    rated = R.player_ratings(features(spark, root, keep_extra=True), keep_features=keep_features)
+    """Ratings from the feature table, which is stored once first.
+
+    The rating reads the features three times (season moments, season
+    range, the rows themselves), each with different columns, so without a
+    stored copy Spark would rebuild them from the box scores each time.
+    """
+    rated = R.player_ratings(materialize(features(spark, root, keep_extra=True)), keep_features=keep_features)
     return rated.drop("stl36", "blk36") if keep_features else rated
 
 
