@@ -79,8 +79,12 @@ def extract_stat_table(pages: DataFrame, columns: tuple[str, ...] = ("Player", "
 
 
 def candidate_names(games: DataFrame) -> DataFrame:
-    """Normalised name -> lowest player id, over the clean games' names."""
-    named = games.where(F.col("player_name").isNotNull()).select("player_id", C.normalize_name("player_name").alias("norm"))
+    """Normalised name -> lowest player id, over the clean games' names.
+
+    Names are normalised once per distinct (id, name) pair, not per game.
+    """
+    pairs = games.where(F.col("player_name").isNotNull()).select("player_id", "player_name").distinct()
+    named = pairs.select("player_id", C.normalize_name("player_name").alias("norm"))
     return named.where(F.col("norm") != "").groupBy("norm").agg(F.min("player_id").alias("player_id"))
 
 

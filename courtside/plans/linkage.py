@@ -9,12 +9,15 @@ from courtside.operators import linkage as L
 from courtside.operators import players as P
 from courtside.operators import rating as R
 from courtside.plans import players as PP
+from courtside.session import materialize
 from courtside.sources.tables import read_table
 
 
 def linked(spark: SparkSession, root: str) -> DataFrame:
     table = L.extract_stat_table(read_table(spark, root, "stat_pages"))
-    return L.link_external_metrics(table, PP.clean_games(spark, root), read_table(spark, root, "name_aliases"))
+    # Exact, fuzzy and alias matching all read the player names: store the distinct pairs once.
+    names = materialize(PP.clean_games(spark, root).where(F.col("player_name").isNotNull()).select("player_id", "player_name").distinct())
+    return L.link_external_metrics(table, names, read_table(spark, root, "name_aliases"))
 
 
 def external_metrics_link(spark: SparkSession, root: str) -> DataFrame:
