@@ -67,7 +67,8 @@ def season_type(season_id: str | Column) -> Column:
 
 
 def is_regular(season_id: str | Column) -> Column:
-    return F.substring(col_or(season_id), 1, 1) == "2"
+    """Regular-season ids start with 2; written as a prefix test so Parquet scans can skip row groups."""
+    return col_or(season_id).startswith("2")
 
 
 def season_label(year: str | Column) -> Column:

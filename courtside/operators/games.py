@@ -9,7 +9,7 @@ the key, so Spark combines copies map-side before the shuffle, and the key is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import columns as C
@@ -31,16 +31,13 @@ def latest_version(df: DataFrame, keys: list[str], order: str = "ingested_at") -
     """One row per key: the row with the greatest ``order`` value.
 
     Rows equal in the keys and ``order`` are copies, so the pick is
-    deterministic. ``max_by`` over a struct is a partial aggregate: copies
-    collapse before the shuffle.
+    deterministic. Written as ``row_number() = 1`` over the key: Spark
+    applies that limit inside each map task before the shuffle (copies
+    collapse early), and columns a later step does not use are pruned from
+    the scan, which a packed ``max_by`` struct would keep.
     """
-    others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(packed, F.col(order)).alias("_row"))
-        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-    )
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last())
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def parse_player_lines(raw: DataFrame) -> DataFrame:
