@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import materialize
+
 
 def _dist(features: list[str]) -> F.Column:
     total = None
@@ -34,6 +36,7 @@ def knn(
     query_key: str = "qid",
     carry: list[str] | None = None,
     max_rounds: int = 16,
+    width: float | None = None,
 ) -> DataFrame:
     """The ``k`` nearest training rows of every query, ties to the lower key.
 
@@ -53,7 +56,8 @@ def knn(
     ).first()
     qb = queries.agg(F.min(f0).alias("x0"), F.max(f0).alias("x1"), F.min(f1).alias("y0"), F.max(f1).alias("y1")).first()
     n = b["n"]
-    width = max(math.sqrt(36.0 * 4 * k / max(n, 1)), 1e-3)
+    if width is None:
+        width = max(math.sqrt(36.0 * 4 * k / max(n, 1)), 1e-3)
     # The last ring must reach every training cell from every query cell.
     lo_x = min(v for v in (b["x0"], qb["x0"]) if v is not None) if b["x0"] is not None else 0.0
     hi_x = max(v for v in (b["x1"], qb["x1"]) if v is not None) if b["x1"] is not None else 0.0
@@ -69,6 +73,9 @@ def knn(
         F.col(query_key).alias("_qk"), *[F.col(f).cast("double").alias(f"q_{f}") for f in features],
         F.floor(F.col(f0) / width).cast("long").alias("_qx"), F.floor(F.col(f1) / width).cast("long").alias("_qy"),
     )
+    # The training grid is probed every round and each round's top k is
+    # read twice (to settle queries and in the result): store both once.
+    t = materialize(t)
     done = None
     pending = q
     r = 1
@@ -81,7 +88,7 @@ def knn(
         probe = probe.select("*", (F.col("_qx") + F.col("_dx")).alias("_cx"), (F.col("_qy") + F.col("_dy")).alias("_cy"))
         pairs = probe.join(t, ["_cx", "_cy"]).withColumn("_d", _dist(features))
         w = Window.partitionBy("_qk").orderBy("_d", "_tk")
-        top = pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+        top = materialize(pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k))
         settle = top.groupBy("_qk").agg(F.count(F.lit(1)).alias("_m"), F.max("_d").alias("_kd"))
         ok = settle.where((F.col("_m") >= k) & (F.col("_kd") <= F.lit(r * width))).select("_qk")
         if last:
@@ -92,7 +99,7 @@ def knn(
         done = got if done is None else done.unionByName(got)
         if last:
             break
-        pending = pending.join(ok, "_qk", "left_anti").cache()
+        pending = materialize(pending.join(ok, "_qk", "left_anti"))
         if pending.isEmpty():
             break
         r *= 2
