@@ -243,3 +243,30 @@ def normalize_name(text: str | Column) -> Column:
     c = F.trim(F.regexp_replace(c, r"\s+", " "))
     return F.coalesce(c, F.lit(""))
 
+
+
+def position_group(pos: str | Column) -> Column:
+    """Broad group: whichever of Guard, Forward, Center appears first in the text, else from the first letter."""
+    up = F.upper(F.trim(col_or(pos)))
+    idx = {n: F.instr(up, n.upper()) for n in ("Guard", "Forward", "Center")}
+    named = None
+    for n, i in idx.items():
+        cond = i > 0
+        for m, j in idx.items():
+            if m != n:
+                cond = cond & ((j == 0) | (j > i))
+        named = F.when(cond, F.lit(n)) if named is None else named.when(cond, F.lit(n))
+    first = F.substring(up, 1, 1)
+    letter = F.when(first == "G", F.lit("Guard")).when(first == "F", F.lit("Forward")).when(first == "C", F.lit("Center"))
+    return F.coalesce(named, letter)
+
+
+def entity_url(entity_id: str | Column, template: str) -> Column:
+    """A photo or logo address from an id, e.g. ``template = "https://host/{}.png"``."""
+    head, _, tail = template.partition("{}")
+    return F.concat(F.lit(head), col_or(entity_id).cast("string"), F.lit(tail))
+
+
+def team_game_key(game_id: str | Column, team_id: str | Column) -> Column:
+    """Composite ``game_team`` key."""
+    return F.concat_ws("_", col_or(game_id).cast("string"), col_or(team_id).cast("string"))

@@ -453,7 +453,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
     base = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
     bounds = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
     sk = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", bounds, accuracy).alias("_b"))
-    joined = base.join(sk, by) if by else base.crossJoin(sk)
+    joined = base.join(sk, by) if by else attach_scalar(base, sk)
     lo = [F.col("_b")[i] for i in range(m)]
     hi = [F.col("_b")[m + i] for i in range(m)]
     below = joined.groupBy(*by).agg(

@@ -305,3 +305,19 @@ def resolve_team(df: DataFrame, col: str, franchises: DataFrame, out: str = "tea
     best = aliases.groupBy("_key").agg(F.min_by("team_id", F.struct("_prio", "team_id")).alias(out))
     keyed = df.withColumn("_key", F.lower(F.trim(F.col(col))))
     return keyed.join(F.broadcast(best), "_key", "left").drop("_key")
+
+
+def team_scores_weighted(profiles: DataFrame) -> DataFrame:
+    """Weighted offence and defence scores of the profile means, with sample z-scores across teams.
+
+    Weights: offence .5 pts + .2 ast + .2 fg3m + .1 reb; defence .3 reb +
+    .25 stl + .25 blk - .2 tov.
+    """
+    c = F.col
+    out = profiles.withColumns({
+        "off_weighted": 0.5 * c("pts") + 0.2 * c("ast") + 0.2 * c("fg3m") + 0.1 * c("reb"),
+        "def_weighted": 0.3 * c("reb") + 0.25 * c("stl") + 0.25 * c("blk") - 0.2 * c("tov"),
+    })
+    out = zscore_across(out, "off_weighted", "off_wz")
+    out = zscore_across(out, "def_weighted", "def_wz")
+    return out.select("team_id", "off_weighted", "def_weighted", "off_wz", "def_wz")

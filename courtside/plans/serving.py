@@ -17,6 +17,7 @@ from courtside.ml import regression as RG
 from courtside.operators import careers as K
 from courtside.operators import players as P
 from courtside.operators import stats as ST
+from courtside.operators.rating import attach_scalar
 from courtside.plans import linkage as PL
 from courtside.plans import models as PM
 from courtside.plans import players as PP
@@ -133,7 +134,7 @@ def league_overview(m: DataFrame) -> DataFrame:
         F.avg("ts_pct").alias("mean_ts"),
         F.avg("usage_rate").alias("mean_usage"),
     )
-    return rows.crossJoin(career.agg(F.avg("career").alias("mean_career"))).select(
+    return attach_scalar(rows, career.agg(F.avg("career").alias("mean_career"))).select(
         "players", "seasons", "profiles", "mean_career", "mean_ts", "mean_usage"
     )
 
@@ -218,6 +219,22 @@ def reference_peer(m: DataFrame) -> DataFrame:
     )
 
 
+def projection_trajectory(m: DataFrame) -> DataFrame:
+    """Each player's projection, back from the ``proj_n`` columns of their latest row to (horizon, season, value) rows."""
+    latest = m.groupBy("player_id").agg(F.max_by(F.struct("season", *[f"proj_{h}" for h in range(1, 6)]), "season").alias("r"))
+    stacked = F.stack(F.lit(5), *[x for h in range(1, 6) for x in (F.lit(h), F.col(f"r.proj_{h}"))]).alias("horizon", "value")
+    return latest.select("player_id", F.col("r.season").alias("_s"), stacked).where(F.col("value").isNotNull()).select(
+        "player_id", F.col("horizon").cast("int"), (F.col("_s") + F.col("horizon")).cast("int").alias("season"), "value"
+    )
+
+
+def compare_players(m: DataFrame, player_id: int, other_id: int) -> DataFrame:
+    """Two players' rating series stacked, e.g. a player beside their reference peer."""
+    return m.where(F.col("player_id").isin(player_id, other_id)).select(
+        "season", "player_id", F.when(F.col("player_id") == F.lit(player_id), "player").otherwise("peer").alias("role"), "score_100"
+    )
+
+
 # --- registered jobs ----------------------------------------------------------------
 
 def player_mart(spark: SparkSession, root: str) -> DataFrame:

@@ -187,8 +187,7 @@ def stack_models(spark: SparkSession, root: str, folds: int = 5, seed: int = 42)
     meta = RG.fit_ridge(meta_train, meta_feats, label="label")
     scored = meta_test.withColumn("prediction", meta.prediction())
     m = ST.regression_metrics(scored, label="label", prediction="prediction").select(F.lit("stack").alias("model"), "n", "mse", "rmse", "r2")
-    coef = spark.createDataFrame([("p_ridge", meta.weights["p_ridge"]), ("p_forest", meta.weights["p_forest"])], "term string, weight double")
-    return m.crossJoin(coef.groupBy().pivot("term", ["p_ridge", "p_forest"]).agg(F.first("weight")))
+    return m.withColumns({"p_ridge": F.lit(float(meta.weights["p_ridge"])), "p_forest": F.lit(float(meta.weights["p_forest"]))})
 
 
 def fourier_features(w: np.ndarray, b: np.ndarray):
