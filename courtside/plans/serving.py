@@ -197,10 +197,14 @@ def reference_peer(m: DataFrame) -> DataFrame:
     debut = rated.groupBy("player_id").agg(F.min_by(F.struct("season", "k1", "k2", "k3"), "season").alias("d")).select(
         "player_id", F.col("d.season").alias("debut"), "d.k1", "d.k2", "d.k3"
     )
-    first = rated.agg(F.min("season").alias("first")).first()["first"]
+    span = rated.agg(F.min("season").alias("first"), F.max("season").alias("last")).first()
+    first, last = span["first"], span["last"]
     debuts = debut.select("debut").distinct()
-    # Distinct debut seasons are bounded by the season calendar.
-    asof = rated.join(F.broadcast(debuts), rated["season"] < debuts["debut"]).select("debut", "player_id", "score_100", "k1", "k2", "k3")
+    # Each row is offered to the later seasons of the calendar (an explode),
+    # then kept for those that are someone's debut (an equi-join on the
+    # small distinct-debut table).
+    later = rated.select("*", F.explode(F.sequence(F.col("season") + 1, F.greatest(F.col("season") + 1, F.lit(last)))).alias("debut"))
+    asof = later.join(F.broadcast(debuts), "debut").select("debut", "player_id", "score_100", "k1", "k2", "k3")
     # Players debuting in the first rated season have nothing before them: they use every season.
     every = rated.select(F.lit(first).alias("debut"), "player_id", "score_100", "k1", "k2", "k3").withColumn("_all", F.lit(True))
     cands = asof.withColumn("_all", F.lit(False)).unionByName(every)
