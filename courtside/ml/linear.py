@@ -1,8 +1,8 @@
 """Linear models and principal components from distributed sufficient statistics.
 
-Spark computes the cross-product sums of the feature matrix in one
-aggregate (p(p+1)/2 sums, plus X'y and y'y), optionally per group (fold,
-season). Every fit below is then an exact solve on that p x p matrix:
+Spark computes the cross-product sums of the feature matrix in one pass:
+each Arrow batch forms ``[1, X, y]'[1, X, y]`` with numpy and a grouped sum
+adds the batches, optionally per group (fold, season). Every fit below is then an exact solve on that p x p matrix:
 least squares, ridge, and lasso / elastic net by coordinate descent on the
 Gram matrix, and eigenvalues for principal components. The data pass is
 distributed and combines map-side; only the p x p statistics reach the
@@ -46,44 +46,71 @@ class Gram:
         return mx, my, cxx, cxy
 
 
-def gram_aggs(features: list[str], label: str | None) -> list[F.Column]:
-    p = len(features)
-    x = [F.col(f).cast("double") for f in features]
-    aggs = [F.count(F.lit(1)).cast("double").alias("_n")]
-    aggs += [F.sum(x[i]).alias(f"_s{i}") for i in range(p)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"_x{i}_{j}") for i in range(p) for j in range(i, p)]
-    if label:
-        y = F.col(label).cast("double")
-        aggs += [F.sum(y).alias("_sy"), F.sum(y * y).alias("_yy")]
-        aggs += [F.sum(x[i] * y).alias(f"_y{i}") for i in range(p)]
-    return aggs
+def _augmented_products(df: DataFrame, features: list[str], label: str | None, by: str | None) -> list:
+    """Rows of ``[1, X, y]' [1, X, y]`` per group, summed over Arrow batches.
+
+    Each batch forms its product with numpy (``mapInPandas``); a grouped sum
+    over (group, i, j) adds the batches. The plan is the same size for any
+    number of features, and only (p+2)^2 rows per batch cross the shuffle.
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    cols = features + ([label] if label else [])
+    data = df.dropna(subset=cols).select(*([by] if by else []), *[F.col(c).cast("double").alias(f"_x{k}") for k, c in enumerate(cols)])
+    m = len(cols) + 1
+    iu, ju = np.triu_indices(m)
+    key = [f for f in data.schema.fields if by and f.name == by]
+    schema = T.StructType(key + [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()), T.StructField("v", T.DoubleType())])
+
+    def partials(batches):
+        for frame in batches:
+            if frame.empty:
+                continue
+            groups = frame.groupby(by, sort=False) if by else [(None, frame)]
+            for g, part in groups:
+                z = np.column_stack([np.ones(len(part)), part[[f"_x{k}" for k in range(m - 1)]].to_numpy(dtype="float64")])
+                prod = z.T @ z
+                out = {"i": iu, "j": ju, "v": prod[iu, ju]}
+                if by:
+                    out[by] = [g] * len(iu)
+                yield pd.DataFrame(out)[[f.name for f in schema.fields]]
+
+    summed = data.mapInPandas(partials, schema).groupBy(*([by] if by else []), "i", "j").agg(F.sum("v").alias("v"))
+    return summed.collect()
 
 
-def _gram_from_row(r, features: list[str], label: str | None) -> Gram:
+def _gram_from_matrix(a: np.ndarray, features: list[str], label: str | None) -> Gram:
     p = len(features)
-    xx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            xx[i, j] = xx[j, i] = r[f"_x{i}_{j}"] or 0.0
-    sx = np.array([r[f"_s{i}"] or 0.0 for i in range(p)])
+    n = a[0, 0]
+    sx = a[0, 1:p + 1]
+    xx = a[1:p + 1, 1:p + 1]
     if label:
-        xy = np.array([r[f"_y{i}"] or 0.0 for i in range(p)])
-        return Gram(features, r["_n"], sx, xx, r["_sy"] or 0.0, xy, r["_yy"] or 0.0)
-    return Gram(features, r["_n"], sx, xx, 0.0, np.zeros(p), 0.0)
+        return Gram(features, n, sx.copy(), xx.copy(), a[0, p + 1], a[1:p + 1, p + 1].copy(), a[p + 1, p + 1])
+    return Gram(features, n, sx.copy(), xx.copy(), 0.0, np.zeros(p), 0.0)
+
+
+def _matrices(rows, m: int, by: str | None) -> dict:
+    mats: dict = {}
+    for r in rows:
+        g = r[by] if by else None
+        a = mats.setdefault(g, np.zeros((m, m)))
+        a[r["i"], r["j"]] = a[r["j"], r["i"]] = r["v"]
+    return mats
 
 
 def gram(df: DataFrame, features: list[str], label: str | None = None) -> Gram:
     """Sufficient statistics over complete rows of ``df``."""
-    cols = features + ([label] if label else [])
-    rows = df.dropna(subset=cols).agg(*gram_aggs(features, label)).collect()
-    return _gram_from_row(rows[0], features, label)
+    m = len(features) + (1 if label else 0) + 1
+    mats = _matrices(_augmented_products(df, features, label, None), m, None)
+    return _gram_from_matrix(mats.get(None, np.zeros((m, m))), features, label)
 
 
 def grams_by(df: DataFrame, by: str, features: list[str], label: str | None = None) -> dict:
-    """Sufficient statistics per group value (one aggregate for all groups)."""
-    cols = features + ([label] if label else [])
-    rows = df.dropna(subset=cols).groupBy(by).agg(*gram_aggs(features, label)).collect()
-    return {r[by]: _gram_from_row(r, features, label) for r in rows}
+    """Sufficient statistics per group value (one pass for all groups)."""
+    m = len(features) + (1 if label else 0) + 1
+    mats = _matrices(_augmented_products(df, features, label, by), m, by)
+    return {g: _gram_from_matrix(a, features, label) for g, a in mats.items()}
 
 
 def solve_ols(g: Gram) -> tuple[float, np.ndarray]:
