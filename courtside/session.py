@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "courtside") -> SparkSession:
@@ -29,18 +29,21 @@ def local_session(cores: int = 8, app: str = "courtside") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables and checkpoints.
 
-    On a cluster this setting names a folder every executor can reach, and
-    it is used as is. Only when it is unset (local runs and tests) a fresh
-    folder is made and registered, so ``DataFrame.checkpoint`` works too.
+    ``spark.checkpoint.dir`` names it; else the folder already registered
+    with the Spark context is used. Where neither is set, a local session
+    gets a fresh folder of its own; on a cluster that would not be shared,
+    so an error asks for the setting.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="courtside-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -49,12 +52,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` once as Parquet in the shared folder and read it back.
 
     Used before a result is scanned by several jobs (model fits, repeated
-    passes): later jobs read the stored copy, and a lost executor costs a
-    re-read rather than a recomputation from the raw tables.
+    passes): later scans read only the columns they need, and a lost
+    executor costs a re-read rather than a recomputation.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
