@@ -27,13 +27,14 @@ _U = np.uint64
 
 @dataclass
 class Block:
-    """``codes`` with one filler between parts; part i is ``codes[starts[i]:stops[i]]`` of row ``rows[i]``."""
+    """``codes`` with one filler between parts; part i is ``codes[starts[i]:stops[i]]`` of row ``rows[i]``, ``offsets[i]`` characters into its text."""
 
     text: str
     codes: np.ndarray
     starts: np.ndarray
     stops: np.ndarray
     rows: np.ndarray
+    offsets: np.ndarray
 
 
 def _parts(text: str, limit: int) -> Iterator[str]:
@@ -55,25 +56,28 @@ def _parts(text: str, limit: int) -> Iterator[str]:
 
 def blocks(texts: list[str | None], limit: int = LIMIT) -> Iterator[Block]:
     """The texts in order, as blocks; a null text counts as empty."""
-    held, rows, size = [], [], 0
+    held, rows, offsets, size = [], [], [], 0
     for row, text in enumerate(texts):
+        offset = 0
         for part in _parts(text or "", limit):
             if held and size + len(part) > limit:
-                yield _block(held, rows)
-                held, rows, size = [], [], 0
+                yield _block(held, rows, offsets)
+                held, rows, offsets, size = [], [], [], 0
             held.append(part)
             rows.append(row)
+            offsets.append(offset)
+            offset += len(part)
             size += len(part) + 1
     if held:
-        yield _block(held, rows)
+        yield _block(held, rows, offsets)
 
 
-def _block(parts: list[str], rows: list[int]) -> Block:
+def _block(parts: list[str], rows: list[int], offsets: list[int]) -> Block:
     text = "\0".join(parts)
     lengths = np.fromiter(map(len, parts), np.int64, len(parts))
     stops = np.cumsum(lengths + 1) - 1
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return Block(text, codes, stops - lengths, stops, np.asarray(rows))
+    return Block(text, codes, stops - lengths, stops, np.asarray(rows), np.asarray(offsets))
 
 
 @cache
