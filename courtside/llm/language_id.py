@@ -69,6 +69,8 @@ class LanguageModel:
     @classmethod
     def of_sample(cls, sample: pd.DataFrame) -> LanguageModel:
         names = sorted(sample["label"].unique())
+        if not names:
+            return cls([], np.zeros((TABLE, 0), np.float32), np.zeros((1, 0), np.float32))
         counts = np.zeros((TABLE, len(names)))
         script = np.zeros((max(s for _, s in SCRIPTS) + 1, len(names)))
         for i, name in enumerate(names):

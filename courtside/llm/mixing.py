@@ -82,7 +82,8 @@ def mix_documents(
     """
     code = F.xxhash64("doc_id", "mix_size")
     dealt = docs.select(
-        "*",
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+        docs["doc_id"],
         (word_count(docs["text"]) if size is None else size).alias("mix_size"),
         F.coalesce(F.concat(F.lit("="), docs["source"].cast("string")), F.lit("")).alias("mix_source"),
     ).withColumn("mix_hash", code)
@@ -118,7 +119,7 @@ def mix_documents(
         (size * passes + part).cast("long").alias("taken"),
         positions.alias("positions"),
     )
-    return placed.select(*[docs[c] for c in docs.columns if c != "mix"], mix.alias("mix"))
+    return placed.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "mix"], mix.alias("mix"))
 
 
 def mixed_stream(docs: DataFrame, **how) -> DataFrame:
@@ -127,7 +128,7 @@ def mixed_stream(docs: DataFrame, **how) -> DataFrame:
     The document in which a source's target ends is given whole if at least
     half of it belongs to the mix, and otherwise not in that pass.
     """
-    mixed = mix_documents(docs, **how)
+    mixed = mix_documents(docs.select("doc_id", "source", "text", F.struct(*[docs[c] for c in docs.columns]).alias("whole")), **how)
     whole = F.slice("mix.positions", F.lit(1), F.round(F.col("mix.taken") / F.col("mix.size")).cast("int"))
     turns = mixed.where(F.col("mix.taken") > 0).withColumn("mix", F.explode(whole))
-    return turns.orderBy("mix", "doc_id").select(*docs.columns)
+    return turns.orderBy("mix", "doc_id").select("whole.*")
