@@ -147,6 +147,8 @@ def solve_elastic_net(g: Gram, l1: float, l2: float, iters: int = 10000, tol: fl
             w[j] = new
         if biggest < tol:
             break
+    else:
+        raise ArithmeticError(f"coordinate descent still moves by {biggest:g} after {iters} passes")
     return float(my - mx @ w), w
 
 

@@ -48,12 +48,16 @@ def extract_stat_table(pages: DataFrame, columns: tuple[str, ...] = ("Player", "
     t = kept.select("page_id", "end_year", table.alias("t"))
     head = F.regexp_extract("t", r"(?s)<thead[^>]*>(.*?)</thead>", 1)
     head_rows = F.regexp_extract_all(head, F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), 1)
+    # Without a <thead>, the rows of header cells that open the table are the header.
+    opening = F.regexp_extract("t", r"(?s)^<table[^>]*>\s*(?:<tbody[^>]*>)?((?:\s*<tr[^>]*>(?:\s*<th(?:(?!<td).)*?</th>)+\s*</tr>)+)", 1)
+    head_rows = F.when(F.size(head_rows) > 0, head_rows).otherwise(F.regexp_extract_all(opening, F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), 1))
     body = F.regexp_extract("t", r"(?s)<tbody[^>]*>(.*?)</tbody>", 1)
+    body = F.when(body != "", body).otherwise(F.col("t"))
     t = t.select(
         "page_id", "end_year",
-        F.transform(F.regexp_extract_all(F.element_at(head_rows, -1), F.lit(_CELL), 1), _cell_text).alias("lower"),
+        F.transform(F.regexp_extract_all(F.try_element_at(head_rows, F.lit(-1)), F.lit(_CELL), 1), _cell_text).alias("lower"),
         F.transform(
-            F.regexp_extract_all(F.when(F.size(head_rows) > 1, F.element_at(head_rows, -2)).otherwise(F.lit("")), F.lit(_CELL), 1),
+            F.regexp_extract_all(F.when(F.size(head_rows) > 1, F.try_element_at(head_rows, F.lit(-2))).otherwise(F.lit("")), F.lit(_CELL), 1),
             _cell_text,
         ).alias("upper"),
         F.regexp_extract_all(body, F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), 1).alias("rows"),

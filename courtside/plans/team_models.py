@@ -31,12 +31,19 @@ from courtside.sources.tables import read_table
 KNN_FEATURES = ["home_pts_prior", "away_pts_prior", "home_reb_prior", "away_reb_prior", "home_ast_prior", "away_ast_prior"]
 # First season of the nearest-neighbour test side; earlier seasons train.
 KNN_CUTOFF = 2022
-# Largest team list the pair table is generated from (the franchise table holds a few dozen).
-MAX_TEAMS = 200
-# Archetype names, in the order of the clusters renumbered by descending mean points.
-ARCHETYPE_NAMES = ["Playmaker", "Big Man", "Young Buck", "All-Around", "Scoring Guard"]
 # Player-season features the archetypes are clustered on.
 ARCHETYPE_FEATURES = ["pts_mean", "reb_mean", "ast_mean", "plus_minus_mean", "avail", "height_cm", "bmi", "age"]
+# What an archetype is called by the feature in which its centre stands out: when above and when below the league.
+ARCHETYPE_TRAITS = {
+    "pts_mean": ("high scoring", "low scoring"),
+    "reb_mean": ("strong rebounding", "little rebounding"),
+    "ast_mean": ("much passing", "little passing"),
+    "plus_minus_mean": ("winning margins", "losing margins"),
+    "avail": ("always available", "rarely available"),
+    "height_cm": ("tall", "short"),
+    "bmi": ("heavy", "light"),
+    "age": ("veteran", "young"),
+}
 # Team profile columns placed on the two-coordinate map.
 MAP_COLUMNS = ["pts", "reb", "ast", "stl", "blk", "tov", "fg3m", "oreb", "plus_minus", "ast_tov", "oreb_share", "fg3_rate"]
 # Team-season means the win-rate forest regresses on.
@@ -98,12 +105,8 @@ def fit_pair_logistic(spark: SparkSession, root: str, stats: list[str] | None =
 
 
 def team_list(teams: DataFrame, profiles: DataFrame, stats: list[str]) -> DataFrame:
-    """Active teams with their profile means, after checking the list is small."""
-    act = T.active_teams(teams).join(profiles.select("team_id", *stats), "team_id", "left")
-    n = act.count()
-    if n > MAX_TEAMS:
-        raise ValueError(f"{n} active teams exceed the pair-table bound of {MAX_TEAMS}")
-    return act
+    """Active teams with their profile means."""
+    return T.active_teams(teams).join(profiles.select("team_id", *stats), "team_id", "left")
 
 
 def pair_scores(act: DataFrame, b: float, w: dict[str, float], stats: list[str], model: str = "logistic") -> DataFrame:
@@ -137,8 +140,7 @@ def fixture_verdicts(fixtures: DataFrame, franchises: DataFrame, pairs: DataFram
     fx = fixtures.dropDuplicates(["fixture_id"]).select("fixture_id", "home_team", "away_team")
     fx = T.resolve_team(fx, "home_team", franchises, "home_id")
     fx = T.resolve_team(fx, "away_team", franchises, "away_id")
-    # The pair table is bounded by the checked team list, so it is broadcast.
-    j = fx.join(F.broadcast(pairs.select("home_id", "away_id", "proba", "pred")), ["home_id", "away_id"], "left")
+    j = fx.join(pairs.select("home_id", "away_id", "proba", "pred"), ["home_id", "away_id"], "left")
     ok = F.col("home_id").isNotNull() & F.col("away_id").isNotNull() & (F.col("home_id") != F.col("away_id")) & F.col("pred").isNotNull()
     return j.select(
         "fixture_id", "home_id", "away_id",
@@ -249,11 +251,16 @@ def team_clusters(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return kmeans_labels(prof, ["off_z", "def_z"], k, "off_z").select("team_id", "cluster", "off_z", "def_z")
 
 
-def archetypes(features: DataFrame, k: int = 5, names: list[str] | None = None) -> DataFrame:
-    names = names or ARCHETYPE_NAMES
+def archetypes(features: DataFrame, k: int = 5) -> DataFrame:
+    """Clusters of player-seasons, each named after the two traits in which its centre differs most from all players."""
     labelled = kmeans_labels(features, ARCHETYPE_FEATURES, k, "pts_mean")
-    name = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("cluster") + 1) if len(names) >= k else F.lit(None).cast("string")
-    return labelled.select("player_id", "season", F.col("cluster").cast("int").alias("cluster"), name.alias("profile_name"))
+    league = labelled.agg(*[F.struct(F.avg(f).alias("mean"), F.stddev(f).alias("sd")).alias(f) for f in ARCHETYPE_FEATURES])
+    centres = labelled.groupBy("cluster").agg(*[F.avg(f).alias(f"c_{f}") for f in ARCHETYPE_FEATURES]).join(F.broadcast(league))
+    off = {f: F.coalesce((F.col(f"c_{f}") - F.col(f"{f}.mean")) / F.nullif(F.col(f"{f}.sd"), F.lit(0.0)), F.lit(0.0)) for f in ARCHETYPE_FEATURES}
+    traits = [F.struct(F.abs(z).alias("size"), F.when(z >= 0, up).otherwise(down).alias("name")) for (up, down), z in ((ARCHETYPE_TRAITS[f], off[f]) for f in off)]
+    top = F.slice(F.sort_array(F.array(*traits), asc=False), 1, 2)
+    named = centres.select("cluster", F.array_join(F.transform(top, lambda t: t["name"]), ", ").alias("profile_name"))
+    return labelled.join(F.broadcast(named), "cluster").select("player_id", "season", F.col("cluster").cast("int").alias("cluster"), "profile_name")
 
 
 def player_archetypes(spark: SparkSession, root: str) -> DataFrame:

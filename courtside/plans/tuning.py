@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -41,8 +41,6 @@ from courtside.session import materialize, scratch_path
 RIDGE_ALPHAS = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
 # Same-game team statistics the win drivers are ranked over (the margin itself is left out).
 DRIVER_STATS = ["pts", "reb", "ast", "stl", "blk", "tov", "fg3m", "fgm", "fga", "ftm", "fta", "oreb", "dreb", "pf"]
-# Rows per bucket when pairing rows for a permutation.
-PERMUTE_BUCKET = 20000
 
 
 def held_out(spark: SparkSession, root: str):
@@ -81,24 +79,33 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("rank", rank.cast("int"))
 
 
-def pair_rows(df: DataFrame, keys: list[str], repeats: int, seed: int = 42, bucket_rows: int = PERMUTE_BUCKET) -> DataFrame:
-    """Each row, per repeat, joined with a random partner row (a random permutation within buckets).
+def global_positions(rows: DataFrame, code: Column, keys: list[str]) -> DataFrame:
+    """Number the rows of each ``_rep`` by ``code``, in ``_pos`` from 1.
 
-    Buckets come from a hash of the key, repeat and seed, and hold about
-    ``bucket_rows`` rows; inside a bucket rows are ranked by two different
-    hashes and matched rank to rank. Everything is deterministic, so a
-    retried task pairs the same rows.
+    Rows are sorted in slices by the code's leading bits; the sizes of the
+    slices before give each slice its start, so no task sorts a whole repeat
+    and the numbers don't depend on how many slices there are.
+    """
+    rows = rows.withColumn("_code", code).withColumn("_slice", F.shiftright("_code", 54))
+    before = Window.partitionBy("_rep").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_rep", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_rep", "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    own = F.row_number().over(Window.partitionBy("_rep", "_slice").orderBy("_code", *keys))
+    return rows.join(starts, ["_rep", "_slice"]).withColumn("_pos", F.col("_start") + own).drop("_code", "_slice", "_start")
+
+
+def pair_rows(df: DataFrame, keys: list[str], repeats: int, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Two numberings of the rows per repeat; equal ``_rep`` and ``_pos`` pair each row with its random partner.
+
+    Together they are one permutation of the whole table. It is set by hashes
+    of the keys, so a retried task pairs the same rows.
     """
-    n = df.count()
-    buckets = max(1, math.ceil(n / bucket_rows))
     rep = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("_rep"))
-    h = lambda salt: F.xxhash64(*[F.col(k) for k in keys], F.col("_rep"), F.lit(seed), F.lit(salt))
-    rep = rep.withColumn("_b", F.pmod(h(0), F.lit(buckets)))
-    w1 = Window.partitionBy("_rep", "_b").orderBy(h(1), *keys)
-    w2 = Window.partitionBy("_rep", "_b").orderBy(h(2), *keys)
-    me = rep.withColumn("_pos", F.row_number().over(w1))
-    partner = rep.withColumn("_pos", F.row_number().over(w2))
-    return me, partner
+
+    def code(salt: int) -> Column:
+        return F.xxhash64(*[F.col(k) for k in keys], F.col("_rep"), F.lit(seed), F.lit(salt))
+
+    return global_positions(rep, code(1), keys), global_positions(rep, code(2), keys)
 
 
 def permutation_importance(spark: SparkSession, root: str, repeats: int = 20, seed: int = 42) -> DataFrame:
@@ -110,8 +117,8 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 20, se
     base = base.withColumn("_r", F.col("y") - F.lit(float(ridge.intercept)) - sum((F.lit(ridge.weights[f]) * F.col(f"z_{f}") for f in feats), F.lit(0.0)))
     base = materialize(base.where(F.col("y").isNotNull()))
     me, partner = pair_rows(base, ["player_id", "season"], repeats, seed)
-    donor = partner.select("_rep", "_b", "_pos", *[F.col(f"z_{f}").alias(f"d_{f}") for f in feats])
-    paired = me.join(donor, ["_rep", "_b", "_pos"])
+    donor = partner.select("_rep", "_pos", *[F.col(f"z_{f}").alias(f"d_{f}") for f in feats])
+    paired = me.join(donor, ["_rep", "_pos"])
     err = lambda f: F.col("_r") - F.lit(ridge.weights[f]) * (F.col(f"d_{f}") - F.col(f"z_{f}"))
     sse = paired.groupBy("_rep").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(err(f) * err(f)).alias(f) for f in feats])
     base_rmse = base.agg(F.sqrt(F.avg(F.col("_r") * F.col("_r")))).first()[0]

@@ -24,7 +24,9 @@ def stored_seasons(spark: SparkSession, path: str, by: str = "season") -> DataFr
     """Distinct partition values already stored at ``path`` (None when nothing is stored)."""
     try:
         return spark.read.parquet(path).select(by).distinct()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

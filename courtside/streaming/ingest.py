@@ -36,12 +36,11 @@ STANDING_KEYS = ["team_id", "season"]
 
 
 def raw_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
-    """Raw lines of ``table`` from the Parquet files landing in ``folder`` (declared schema)."""
+    """Raw lines of ``table`` landing in ``folder`` (declared schema), as single Parquet files or folders of them."""
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(folder)
+        .parquet(f"{folder}/{table}*.parquet")
     )
 
 
@@ -58,7 +57,9 @@ def latest_player_lines(raw: DataFrame) -> DataFrame:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

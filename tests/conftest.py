@@ -26,8 +26,6 @@ def data_root() -> str:
 def spark():
     s = local_session(cores=4, app="courtside-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="courtside-test-ckpt-"))
     yield s
     s.stop()
 

@@ -31,7 +31,9 @@ def test_archetypes_recover_planted_clusters_numbered_by_points(spark):
         by_group.setdefault(r["player_id"] // 1000, set()).add((r["cluster"], r["profile_name"]))
     assert all(len(v) == 1 for v in by_group.values())
     assert [next(iter(by_group[g]))[0] for g in range(5)] == [0, 1, 2, 3, 4]
-    assert [next(iter(by_group[g]))[1] for g in range(5)] == TM.ARCHETYPE_NAMES
+    names = [next(iter(by_group[g]))[1].split(", ") for g in range(5)]
+    assert all(len(n) == 2 for n in names) and names[0] != names[4]
+    assert "low scoring" not in names[0] and "high scoring" not in names[4] and "veteran" not in names[0]
 
 
 def test_stored_pipeline_predicts_the_same_and_probabilities_are_bounded(spark, tmp_root):
