@@ -133,12 +133,12 @@ def project_ratings(
 
     Step h predicts ``clip(b + sum w x)`` (NULL features count as 0), then
     feeds the prediction back as ``score_100``, sets ``prev_delta`` to the
-    change, and ages age, experience and season by one. The features that
+    change, and ages age, experience, season and season index by one. The features that
     never change are summed once; the steps run inside one ``aggregate``
     over ``sequence(1, horizon)``, so the plan stays the same size for any
     horizon and each player's row is rolled forward in a single task.
     """
-    moving = ["score_100", "prev_delta", "age", "exp", "season"]
+    moving = ["score_100", "prev_delta", "age", "exp", "season", "season_idx"]
     keep = [c for c in rows.columns if c != "player_id" and (c in weights or c in moving)]
     latest = rows.groupBy("player_id").agg(F.max_by(F.struct(*keep), "season").alias("r"))
     state = latest.select("player_id", "r.*")
@@ -163,6 +163,7 @@ def project_ratings(
         return F.struct(
             pred.alias("score_100"), (pred - acc["score_100"]).alias("prev_delta"),
             (acc["age"] + 1).alias("age"), (acc["exp"] + 1).alias("exp"), (acc["season"] + 1).alias("season"),
+            (acc["season_idx"] + 1).alias("season_idx"),
             F.concat(acc["preds"], F.array(pred)).alias("preds"),
         )
 

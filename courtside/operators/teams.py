@@ -314,10 +314,10 @@ def team_scores_weighted(profiles: DataFrame) -> DataFrame:
     .25 stl + .25 blk - .2 tov.
     """
     c = F.col
-    out = profiles.withColumns({
-        "off_weighted": 0.5 * c("pts") + 0.2 * c("ast") + 0.2 * c("fg3m") + 0.1 * c("reb"),
-        "def_weighted": 0.3 * c("reb") + 0.25 * c("stl") + 0.25 * c("blk") - 0.2 * c("tov"),
+    out = profiles.select("team_id", "pts", "reb", "ast", "stl", "blk", "tov", "fg3m").withColumns({
+        "off_score": 0.5 * c("pts") + 0.2 * c("ast") + 0.2 * c("fg3m") + 0.1 * c("reb"),
+        "def_score": 0.3 * c("reb") + 0.25 * c("stl") + 0.25 * c("blk") - 0.2 * c("tov"),
     })
-    out = zscore_across(out, "off_weighted", "off_wz")
-    out = zscore_across(out, "def_weighted", "def_wz")
-    return out.select("team_id", "off_weighted", "def_weighted", "off_wz", "def_wz")
+    out = zscore_across(out, "off_score", "off_z")
+    out = zscore_across(out, "def_score", "def_z")
+    return out.select("team_id", "off_score", "def_score", "off_z", "def_z")

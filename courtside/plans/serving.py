@@ -79,12 +79,13 @@ def build_mart(
     return out.select(*MART_FRONT, *rest)
 
 
-def mart(spark: SparkSession, root: str, projections: bool = True) -> DataFrame:
+def mart(spark: SparkSession, root: str, projections: bool = True, profiles: bool = True, external: bool = True) -> DataFrame:
     """The serving table from the raw tables.
 
     The rated feature table is stored once; features, ratings, archetypes,
     the training rows and the projections all branch from that copy rather
-    than each recomputing it from the box scores.
+    than each recomputing it from the box scores. A part that is switched off
+    leaves its columns NULL.
     """
     games = PP.clean_games(spark, root)
     names = materialize(P.player_names(games))
@@ -102,8 +103,8 @@ def mart(spark: SparkSession, root: str, projections: bool = True) -> DataFrame:
         read_table(spark, root, "franchises"),
         PP.rosters(spark, root).select("player_id", "season", "position"),
         ratings=rated.select("player_id", "season", "score_100"),
-        archetypes=TM.archetypes(feats),
-        external=PL.external_metrics(spark, root),
+        archetypes=TM.archetypes(feats) if profiles else None,
+        external=PL.external_metrics(spark, root) if external else None,
         projections=proj,
     )
 
@@ -246,34 +247,40 @@ def player_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    return player_snapshot(mart(spark, root, projections=False))
+    return player_snapshot(mart(spark, root, projections=False, profiles=False, external=False))
 
 
 def league_overview_job(spark: SparkSession, root: str) -> DataFrame:
-    return league_overview(mart(spark, root, projections=False))
+    return league_overview(mart(spark, root, projections=False, external=False))
 
 
 def player_vs_league_job(spark: SparkSession, root: str, player_id: int | None = None) -> DataFrame:
-    m = mart(spark, root, projections=False)
+    m = mart(spark, root, projections=False, profiles=False, external=False)
     if player_id is None:
         player_id = m.agg(F.min("player_id")).first()[0]
     return player_vs_league(m, player_id)
 
 
 def segment_sizes_job(spark: SparkSession, root: str) -> DataFrame:
-    return segment_sizes(mart(spark, root, projections=False), "profile_name", "player_id")
+    return segment_sizes(mart(spark, root, projections=False, external=False), "profile_name", "player_id")
 
 
 def segment_profiles_job(spark: SparkSession, root: str) -> DataFrame:
-    return segment_profiles(mart(spark, root, projections=False))
+    return segment_profiles(mart(spark, root, projections=False, external=False))
 
 
 def rating_by_age_bucket_job(spark: SparkSession, root: str) -> DataFrame:
-    return rating_by_age_bucket(mart(spark, root, projections=False))
+    return rating_by_age_bucket(mart(spark, root, projections=False, profiles=False, external=False))
+
+
+def peer_rows(spark: SparkSession, root: str) -> DataFrame:
+    """What the peer search reads of each player-season: rating, position and archetype."""
+    m = mart(spark, root, projections=False, external=False)
+    return m.select("player_id", "season", "score_100", "position", "cluster")
 
 
 def reference_peer_job(spark: SparkSession, root: str) -> DataFrame:
-    return reference_peer(mart(spark, root, projections=False))
+    return reference_peer(materialize(peer_rows(spark, root)))
 
 
 # --- reference SQL (DuckDB) for the queries that do not depend on fitted models ---------

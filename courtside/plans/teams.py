@@ -26,6 +26,11 @@ def team_profiles(spark: SparkSession, root: str) -> DataFrame:
     return profiles(spark, root)
 
 
+def team_scores_weighted(spark: SparkSession, root: str) -> DataFrame:
+    """Offence and defence scores from fixed weights on each team's mean statistics."""
+    return T.team_scores_weighted(profiles(spark, root))
+
+
 def team_styles(spark: SparkSession, root: str) -> DataFrame:
     return T.team_styles(profiles(spark, root))
 
@@ -267,3 +272,13 @@ WHERE hp.pts_p IS NOT NULL AND ap.pts_p IS NOT NULL AND hp.reb_p IS NOT NULL AND
 """
 
 GAME_RESULTS_SQL = G.GAME_RESULTS_SQL
+
+TEAM_SCORES_WEIGHTED_SQL = "WITH p AS (" + TEAM_PROFILES_SQL + """),
+s AS (
+  SELECT team_id, 0.5 * pts + 0.2 * ast + 0.2 * fg3m + 0.1 * reb AS off_score, 0.3 * reb + 0.25 * stl + 0.25 * blk - 0.2 * tov AS def_score FROM p
+)
+SELECT team_id, off_score, def_score,
+  (off_score - avg(off_score) OVER ()) / NULLIF(stddev_samp(off_score) OVER (), 0) AS off_z,
+  (def_score - avg(def_score) OVER ()) / NULLIF(stddev_samp(def_score) OVER (), 0) AS def_z
+FROM s
+"""

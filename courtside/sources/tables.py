@@ -53,6 +53,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "stat_pages": _fields(
         ("page_id", _L), ("end_year", _I), ("url", _S), ("html", _S), ("fetched_at", _TS),
     ),
+    "rating_model": _fields(("term", _S), ("weight", _D)),
+    "win_models": _fields(("model", _S), ("term", _S), ("weight", _D)),
     "name_aliases": _fields(("alias_norm", _S), ("target_norm", _S)),
     "shot_chart": _fields(
         ("game_id", _S), ("game_event_id", _L), ("player_id", _L), ("team_id", _L),

@@ -70,9 +70,9 @@ def test_weighted_team_scores(spark):
         "team_id long, pts double, reb double, ast double, stl double, blk double, tov double, fg3m double",
     )
     out = {r["team_id"]: r for r in T.team_scores_weighted(prof).collect()}
-    assert out[1]["off_weighted"] == pytest.approx(0.5 * 100 + 0.2 * 20 + 0.2 * 10 + 0.1 * 40)
-    assert out[1]["def_weighted"] == pytest.approx(0.3 * 40 + 0.25 * 8 + 0.25 * 5 - 0.2 * 14)
-    assert sum(r["off_wz"] for r in out.values()) == pytest.approx(0.0, abs=1e-9)
+    assert out[1]["off_score"] == pytest.approx(0.5 * 100 + 0.2 * 20 + 0.2 * 10 + 0.1 * 40)
+    assert out[1]["def_score"] == pytest.approx(0.3 * 40 + 0.25 * 8 + 0.25 * 5 - 0.2 * 14)
+    assert sum(r["off_z"] for r in out.values()) == pytest.approx(0.0, abs=1e-9)
 
 
 def test_season_reads_and_csv(spark, tmp_root):
