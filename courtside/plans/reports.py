@@ -10,6 +10,7 @@ from courtside.operators import careers as K
 from courtside.operators import players as P
 from courtside.operators import stats as ST
 from courtside.operators import rating as R
+from courtside.plans import linkage as PL
 from courtside.plans import players as PP
 from courtside.plans import teams as PT
 from courtside.sources.tables import read_table
@@ -60,9 +61,11 @@ def season_calendar(spark: SparkSession, root: str, first: int | None = None, la
     return K.season_calendar_of(read_table(spark, root, "player_box", ["season_id"]), first, last)
 
 
-def missing_seasons(spark: SparkSession, root: str, first: int | None = None, last: int | None = None) -> DataFrame:
+def missing_seasons(spark: SparkSession, root: str, first: int | None = None, last: int | None = None, table: str = "games") -> DataFrame:
+    """Expected seasons without clean ``games``, or without ``external_metrics``."""
     lo, hi = first or DEFAULT_SEASONS[0], last or DEFAULT_SEASONS[1]
-    return K.missing_seasons(K.season_calendar(spark, lo, hi), PP.clean_games(spark, root))
+    stored = {"games": PP.clean_games, "external_metrics": PL.external_metrics_link}[table]
+    return K.missing_seasons(K.season_calendar(spark, lo, hi), stored(spark, root))
 
 
 def game_timeline(spark: SparkSession, root: str, kind: str = "player", entity_id: int | None = None) -> DataFrame:
@@ -79,8 +82,11 @@ def search_players(spark: SparkSession, root: str, text: str = DEFAULT_SEARCH) -
 
 
 def season_summary(spark: SparkSession, root: str, column: str = "score_100") -> DataFrame:
-    src = PP.ratings(spark, root) if column == "score_100" else PP.features(spark, root)
-    return K.season_summary(src, column)
+    """A column of the ratings, of the team records or of the player-season features, by season."""
+    if column == "score_100":
+        return K.season_summary(PP.ratings(spark, root), column)
+    records = PT.team_records(spark, root)
+    return K.season_summary(records if column in records.columns else PP.features(spark, root), column)
 
 
 def describe_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +106,14 @@ def density_curve(spark: SparkSession, root: str, column: str = "pts_mean", poin
 
 
 def box_stats(spark: SparkSession, root: str, column: str = "pts_mean", group: str = "season") -> DataFrame:
-    return ST.box_stats(PP.features(spark, root), column, group)
+    """Box statistics by season, ``position``, ``age_bucket``, or ``result`` (W or L) of single games."""
+    if group == "result":
+        result = F.when(F.col("win") == 1, "W").when(F.col("win") == 0, "L")
+        return ST.box_stats(PP.clean_games(spark, root), column, result)
+    feats = PP.features(spark, root)
+    if group == "position":
+        feats = feats.join(PP.rosters(spark, root).select("player_id", "season", "position"), ["player_id", "season"])
+    return ST.box_stats(feats, column, C.age_bucket("age") if group == "age_bucket" else group)
 
 
 def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
