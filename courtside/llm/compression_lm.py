@@ -6,9 +6,12 @@ that doesn't know it charges an escape:
 1. the document so far. After t words, a word used d times has d / (t + MEMORY)
    of the probability and all else shares the escape MEMORY / (t + MEMORY).
    Common words get both, as they are likely in any document.
-2. the words learnt from the corpus, N in total and V different: a word used
+2. the word before, if both are frequent. A pair seen n times gets n / (N + q),
+   for a first word used N times that has q such followers. Other words share
+   the rest by their chance at the next step, where the followers are excluded.
+3. the words learnt from the corpus, N in total and V different: a word used
    c times gets c / (N + V), and V / (N + V) is the escape.
-3. a trie of byte contexts up to ``ORDER`` bytes long, which spells the word.
+4. a trie of byte contexts up to ``ORDER`` bytes long, which spells the word.
    A known word never gets here again, so the trie counts each word once. The
    known words are excluded, and the rest is scaled up to fill the escape.
 
@@ -23,8 +26,9 @@ fill the escape. Below the empty context all bytes are equally likely.
 
 A node stays in the trie if it holds at least one ``NODES``-th of all bytes,
 so each order has at most ``NODES`` nodes and the trie can be broadcast. Words
-with at least one ``FREQUENT``-th of all words are broadcast likewise; the
-others are joined by their 64-bit hash.
+with at least one ``FREQUENT``-th of all words are broadcast likewise, and so
+are their pairs with at least one ``PAIRS``-th; the other words are joined by
+their 64-bit hash.
 
 Defined cases: a null text is an empty text and costs its end only; repeated
 rows are scored separately; the memory of a document restarts in texts beyond
@@ -50,6 +54,7 @@ from courtside.session import materialize
 ORDER = 6
 NODES = 1 << 18
 FREQUENT = 1 << 18
+PAIRS = 1 << 20
 MEMORY = 1000.0
 END = "\n"
 
@@ -95,22 +100,36 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
-def _count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``node, count`` summed over the task; the order stands above the 56th bit."""
+def _sums(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """``node, count`` summed over the task, or sooner when many nodes are held."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
-    for batch in batches:
-        key, depth, _ = _bytes_of(batch.column(0).to_pylist())
-        for order in range(ORDER + 1):
-            in_reach = depth >= order
-            held.append(_sum_by_key(_node(key[in_reach], order) | np.uint64(order << 56), np.ones(in_reach.sum(), np.int64)))
-        if sum(len(k) for k, _ in held) > 1 << 22:
+    size = 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > 1 << 22:
             held = [_sum_by_key(*map(np.concatenate, zip(*held, strict=True)))]
-            if len(held[0][0]) > 1 << 21:
+            size = len(held[0][0])
+            if size > 1 << 21:
                 yield _node_batch(held.pop())
+                size = 0
     if held:
         yield _node_batch(_sum_by_key(*map(np.concatenate, zip(*held, strict=True))))
 
 
+def _count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node, count`` of the words' bytes; the order stands above the 56th bit."""
+
+    def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            key, depth, _ = _bytes_of(batch.column(0).to_pylist())
+            for order in range(ORDER + 1):
+                in_reach = depth >= order
+                yield _sum_by_key(_node(key[in_reach], order) | np.uint64(order << 56), np.ones(in_reach.sum(), np.int64))
+
+    return _sums(parts())
+
+
 def _node_batch(counts: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(counts[0].astype(np.int64)), pa.array(counts[1].astype(np.int64))], names=["node", "count"])
 
@@ -194,6 +213,39 @@ def train(words: DataFrame) -> Trie:
     return Trie.of_counts(kept["node"].to_numpy().astype(np.uint64), kept["count"].to_numpy())
 
 
+def _pairs(at: np.ndarray, of: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For words given by their place among ``size`` frequent ones (or -1) and their row: the place of the word before, and the number of the pair (or -1)."""
+    before = np.where(np.diff(of, prepend=-1) == 0, np.roll(at, 1), -1)
+    return before, np.where((before >= 0) & (at >= 0), before * size + at, -1)
+
+
+def _with_pairs(docs: DataFrame, frequent: dict[str, np.ndarray], tokens: int) -> dict[str, np.ndarray]:
+    """``frequent`` with the pairs of its words that are frequent in ``docs``, their chances, and the scale of what escapes from each first word."""
+    shared, size = docs.sparkSession.sparkContext.broadcast(frequent["hash"]), len(frequent["hash"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = T.HashTable(shared.value.view(np.uint64))
+
+        def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for batch in batches:
+                for block in T.blocks(batch.column(0).to_pylist()):
+                    starts, stops = T.words(block)
+                    at = table.find(T.span_hashes(T.lower_ascii(block.codes), starts, stops))
+                    pair = _pairs(at, T.rows_of(block, starts), size)[1]
+                    pair = pair[pair >= 0].astype(np.uint64)
+                    yield _sum_by_key(pair, np.ones(len(pair), np.int64))
+
+        return _sums(parts())
+
+    counts = docs.select("text").mapInArrow(count, "node long, count long").groupBy("node").agg(F.sum("count").alias("count"))
+    kept = counts.where(F.col("count") * PAIRS >= tokens).toArrow()
+    pair, times = kept["node"].to_numpy(), kept["count"].to_numpy()
+    first, second = np.divmod(pair, max(size, 1))
+    seen = times / (frequent["learnt"] + np.bincount(first, minlength=size))[first]
+    excluded = np.bincount(first, 10 ** frequent["price"][second], size)
+    return frequent | {"pair": pair, "seen": seen, "escape": (1 - np.bincount(first, seen, size)) / (1 - excluded)}
+
+
 def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
     """For each document its tokens, how many are known, and two log10 probabilities.
 
@@ -213,7 +265,7 @@ def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
 
     often = (F.col("uses") * FREQUENT >= uses) | F.col("is_end")
     frequent = priced.where(often).toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast({c: frequent[c].to_numpy() for c in frequent})
+    shared = docs.sparkSession.sparkContext.broadcast(_with_pairs(docs.where(learns), {c: frequent[c].to_numpy() for c in frequent}, tokens))
     parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _reader(shared), "doc_id long, row long, hash long, times long, n long, known long, base double, score double"
     )
@@ -241,7 +293,10 @@ def _reader(shared):
         table = T.HashTable(frequent["hash"].view(np.uint64))
         learnt, price = frequent["learnt"], frequent["price"]
         end = np.flatnonzero(frequent["is_end"])
-        base, chance = np.log10(learnt + 1.0), 10**price
+        pairs = T.HashTable(frequent["pair"].view(np.uint64))
+        base = np.log10(learnt + 1.0)
+        # The last value of each is for what isn't found, at -1.
+        chance, seen, escape = np.append(10**price, 1.0), np.append(frequent["seen"], 0.0), np.append(frequent["escape"], 1.0)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             size = batch.num_rows
@@ -256,11 +311,16 @@ def _reader(shared):
                 at_word = np.arange(len(of)) - np.searchsorted(of, of)
                 at = table.find(words)
                 hit = at >= 0
-                own = before + MEMORY * np.where(hit, chance[at], before == 0) if len(chance) else before + MEMORY * (before == 0)
+                context, pair = _pairs(at, of, len(learnt))
+                follows = pairs.find(pair.view(np.uint64))
+                given = np.where(follows >= 0, seen[follows], escape[context] * chance[at])
+                own = before + MEMORY * np.where(hit | (before == 0), given, 0)
+                ends = np.diff(of, append=-1) != 0
                 n += length
                 known += np.bincount(of[hit], learnt[at[hit]] > 0, size)
                 of_base += np.bincount(of[hit], base[at[hit]], size)
                 score += np.bincount(of, np.log10(own / (at_word + MEMORY)), size)
+                score += np.bincount(of[ends], np.log10(escape[at[ends]]), size)
                 score += np.where(np.isin(np.arange(size), block.rows), np.log10(MEMORY / (length + MEMORY)), 0)
                 ask = last & ~hit
                 rare_rows.append(of[ask])

@@ -143,6 +143,30 @@ def test_likelihood_counts_and_order(spark):
     assert rows[61].base_score == pytest.approx(np.log10(51 / (2550 + len(WORDS) + 2)), abs=0.01)
 
 
+def test_likelihood_uses_the_word_before(spark):
+    rng = random.Random(11)
+    pairs = [("red", "fox"), ("old", "owl"), ("shy", "elk"), ("wet", "hen")]
+    texts = [" ".join(w for _ in range(20) for w in rng.choice(pairs)) for _ in range(80)]
+    turned = " ".join(reversed(texts[0].split()))
+    docs = table(spark, [*enumerate(texts), (80, turned)])
+    scores = {r.doc_id: r.score for r in compression_lm.score_documents(docs, (F.col("doc_id") > 0) & (F.col("doc_id") < 80)).collect()}
+    assert scores[80] < scores[0] - 5
+
+
+def test_chances_after_a_word_add_up_to_one(spark):
+    words, learnt = ["a", "b", "c", "d"], np.array([6, 4, 3, 2])
+    block = next(T.blocks([" ".join(words)]))
+    hashes = T.span_hashes(block.codes, *T.words(block)).view(np.int64)
+    frequent = {"hash": hashes, "learnt": learnt, "price": np.log10(learnt / 19)}
+    model = compression_lm._with_pairs(table(spark, [(1, "a b a b A c d"), (2, "a b c a d"), (3, None)]), frequent, 15)
+    first, second = np.divmod(model["pair"], 4)
+    for word in range(4):
+        own = first == word
+        others = 1 - (learnt[second[own]] / 19).sum()
+        assert model["seen"][own].sum() + model["escape"][word] * others == pytest.approx(1)
+    assert dict(zip(model["pair"].tolist(), model["seen"], strict=True))[1] == pytest.approx(3 / (6 + 3))
+
+
 def test_spelling_probabilities_add_up_to_one():
     words = ["ab", "abc", "b", "ba", "é"]
     nodes = next(compression_lm._count_nodes(iter([pa.RecordBatch.from_arrays([pa.array(words)], names=["word"])])))
