@@ -3,8 +3,9 @@
 * ``write_seasons`` replaces only the seasons present in the data being
   written (dynamic partition overwrite), so recomputing a few seasons never
   rewrites the rest of the table.
-* ``ingest_new_seasons`` appends the seasons not stored yet and leaves the
-  stored ones alone, so a second run on the same input changes nothing.
+* ``ingest_new_seasons`` writes the seasons that are not stored with all their
+  rows. A second run on the same input changes nothing, and a run after a stop
+  replaces a season that was stored in part.
 * ``write_csv`` exports a table with a header row.
 """
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from courtside.session import materialize
+
 
 def write_seasons(df: DataFrame, path: str, by: str = "season") -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds."""
@@ -21,21 +24,27 @@ def write_seasons(df: DataFrame, path: str, by: str = "season") -> None:
 
 
 def stored_seasons(spark: SparkSession, path: str, by: str = "season") -> DataFrame | None:
-    """Distinct partition values already stored at ``path`` (None when nothing is stored)."""
+    """Partition values stored at ``path`` with their number of rows (None when nothing is stored)."""
     try:
-        return spark.read.parquet(path).select(by).distinct()
+        return spark.read.parquet(path).groupBy(by).count()
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        # A run that stopped before its first file leaves a folder without a schema.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
 
 def ingest_new_seasons(spark: SparkSession, df: DataFrame, path: str, by: str = "season") -> DataFrame:
-    """Write the seasons of ``df`` that ``path`` does not hold yet; returns what was written."""
+    """Write the seasons of ``df`` that ``path`` doesn't hold with as many rows; returns what was written."""
+    df = materialize(df)
     have = stored_seasons(spark, path, by)
-    new = df if have is None else df.join(F.broadcast(have), by, "left_anti")
-    new.write.mode("append").partitionBy(by).parquet(path)
-    return new
+    if have is not None:
+        missing = df.groupBy(by).count().exceptAll(have.select(F.col(by).cast(df.schema[by].dataType), "count"))
+        # Stored first, as the write below changes what it was compared with.
+        missing = materialize(missing.select(F.col(by).alias("_missing")))
+        df = df.join(F.broadcast(missing), F.col(by).eqNullSafe(F.col("_missing")), "left_semi")
+    write_seasons(df, path, by)
+    return df
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -36,6 +36,15 @@ def test_ingest_skips_stored_seasons(spark, small_dir, tmp_root):
     assert len(once) == games.count()
 
 
+def test_ingest_completes_a_season_stored_in_part(spark, tmp_root):
+    path = os.path.join(tmp_root, "part")
+    games = spark.createDataFrame([(i, 2000 + i % 3) for i in range(30)], "game_id int, season int")
+    K.write_seasons(games.where("game_id < 20 or season <> 2001"), path)
+    written = K.ingest_new_seasons(spark, games, path)
+    assert {r.season for r in written.collect()} == {2001}
+    assert rows_of(spark.read.parquet(path).select("game_id", "season")) == rows_of(games)
+
+
 def test_csv_export_has_header(spark, small_dir, tmp_root):
     path = os.path.join(tmp_root, "ratings_csv")
     ratings = PP.player_ratings(spark, small_dir)
