@@ -67,19 +67,27 @@ def replace_keys(spark: SparkSession, path: str, changed: DataFrame, rows: DataF
     """In the Parquet table at ``path``, drop the rows of the ``changed`` keys and add ``rows``.
 
     Only the partitions holding changed keys are read and rewritten
-    (dynamic partition overwrite). The merged rows are checkpointed first,
-    so the rewrite never reads the files it replaces.
+    (dynamic partition overwrite). The merged rows are stored first,
+    so the rewrite never reads the files it replaces. A partition that loses
+    its last row is rewritten as an empty one, which the overwrite would skip.
     """
     current = _read_or_none(spark, path)
     if current is None:
-        if rows.isEmpty():
-            return
-        merged = rows
-    else:
-        old = current.join(changed.select(partition).distinct(), partition, "left_semi")
-        merged = old.join(changed.select(*keys), keys, "left_anti").unionByName(rows)
-    merged = materialize(merged)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+        if not rows.isEmpty():
+            _overwrite(materialize(rows), path, partition)
+        return
+    touched = changed.select(F.col(partition).alias("_touched")).distinct()
+    old = current.join(touched, F.col(partition).eqNullSafe(F.col("_touched")), "left_semi")
+    merged = materialize(old.join(changed.select(*keys), keys, "left_anti").unionByName(rows))
+    emptied = old.select(partition).distinct().exceptAll(merged.select(partition).distinct()).collect()
+    _overwrite(merged, path, partition)
+    for (value,) in emptied:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        merged.limit(0).drop(partition).write.mode("overwrite").parquet(f"{path}/{partition}={name}")
+
+
+def _overwrite(df: DataFrame, path: str, partition: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
 
 def player_games_writer(target: str, quarantine: str):

@@ -80,3 +80,20 @@ def test_standings_stream_counts_copies_once(spark, odd_dir):
         "team_id", F.col("season").cast("int"), "games", "wins", (F.col("decided") - F.col("wins")).alias("losses")
     )
     assert same_rows(rows_of(got), rows_of(want))
+
+
+def test_a_season_that_loses_its_last_row_is_cleared(spark, tmp_root):
+    path = os.path.join(tmp_root, "last_row")
+    schema = "player_id int, game_id int, season int, pts int"
+    keys = ["player_id", "game_id"]
+
+    def put(changed, rows):
+        S.replace_keys(spark, path, spark.createDataFrame(changed, schema), spark.createDataFrame(rows, schema), keys, "season")
+        return rows_of(spark.read.parquet(path).select(*keys, "season", "pts"))
+
+    first = [(1, 1, 2000, 5), (2, 1, 2001, 7), (3, 1, None, 9)]
+    assert put(first, first) == first
+    assert put([(1, 1, 2000, 6)], []) == first[1:]
+    assert put([(4, 1, None, 2)], [(4, 1, None, 2)]) == [*first[1:], (4, 1, None, 2)]
+    assert put([(2, 1, 2001, 0), (3, 1, None, 0), (4, 1, None, 0)], []) == []
+    assert put(first[:1], first[:1]) == first[:1]
