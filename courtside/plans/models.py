@@ -100,8 +100,20 @@ def projection_model(spark: SparkSession, root: str) -> tuple[float, dict[str, f
     return fitted_models(spark, root)["ridge"].raw()
 
 
-def rating_projections(spark: SparkSession, root: str, horizon: int = 5) -> DataFrame:
-    b, w = projection_model(spark, root)
+def store_projection_model(spark: SparkSession, root: str, path: str) -> None:
+    """Fit the projection's model and store it as a table of terms and weights."""
+    intercept, weights = projection_model(spark, root)
+    spark.createDataFrame([("intercept", intercept), *weights.items()], "term string, weight double").write.mode("overwrite").parquet(path)
+
+
+def load_projection_model(spark: SparkSession, path: str) -> tuple[float, dict[str, float]]:
+    weights = {r.term: r.weight for r in spark.read.parquet(path).collect()}
+    return weights.pop("intercept"), weights
+
+
+def rating_projections(spark: SparkSession, root: str, horizon: int = 5, model: str | None = None) -> DataFrame:
+    """Each player's next seasons, by the model stored at ``model``, or by a new fit if that is not given."""
+    b, w = load_projection_model(spark, model) if model else projection_model(spark, root)
     return RG.project_ratings(rated_rows(spark, root), b, w, horizon)
 
 

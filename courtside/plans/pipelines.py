@@ -2,9 +2,11 @@
 
 ``run_all`` reads the raw tables from ``root`` and writes, under ``out``:
 curated player games (new seasons only) and their quarantine, curated team
-games, rosters, season-partitioned ratings (only recomputed seasons are
-replaced), the training table, team profiles, the matchup table, pair
-predictions, projections, and the player serving table with a CSV copy.
+games and those that lack a side, rosters, player seasons, season-partitioned
+ratings (only recomputed seasons are replaced), the training table, outside
+metrics and the names they leave unmatched, team profiles, the matchup table,
+pair predictions, the projection model and the projections made with it, and
+the player serving table with a CSV copy.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from courtside.operators import games as G
+from courtside.plans import linkage as PL
 from courtside.plans import models as PM
 from courtside.plans import players as PP
 from courtside.plans import serving as SV
@@ -25,10 +28,14 @@ def run_player_tables(spark: SparkSession, root: str, out: str) -> None:
     raw = read_table(spark, root, "player_box")
     K.ingest_new_seasons(spark, G.ingest_player_games(raw), f"{out}/player_games")
     K.write_seasons(G.quarantined_player_games(raw), f"{out}/player_games_quarantine")
-    K.write_table(PP.ingest_rosters(spark, root), f"{out}/rosters")
+    K.write_seasons(PP.ingest_rosters(spark, root), f"{out}/rosters")
+    K.write_seasons(PP.player_season_features(spark, root), f"{out}/player_season")
     K.write_seasons(PP.player_ratings(spark, root), f"{out}/ratings")
     K.write_table(PP.training_set(spark, root), f"{out}/training_set")
-    K.write_table(PM.rating_projections(spark, root), f"{out}/projections")
+    K.write_seasons(PL.external_metrics_link(spark, root), f"{out}/external_metrics")
+    K.write_table(PL.unmatched_names(spark, root), f"{out}/unmatched_names")
+    PM.store_projection_model(spark, root, f"{out}/projection_model")
+    K.write_table(PM.rating_projections(spark, root, model=f"{out}/projection_model"), f"{out}/projections")
     mart = SV.player_mart(spark, root)
     K.write_seasons(mart, f"{out}/player_mart")
     K.write_csv(spark.read.parquet(f"{out}/player_mart"), f"{out}/player_mart_csv")
@@ -36,6 +43,7 @@ def run_player_tables(spark: SparkSession, root: str, out: str) -> None:
 
 def run_team_tables(spark: SparkSession, root: str, out: str) -> None:
     K.write_seasons(PP.ingest_team_games(spark, root), f"{out}/team_games")
+    K.write_table(spark.read.parquet(f"{out}/team_games").where("complete = 0"), f"{out}/team_games_one_sided")
     K.write_table(PT.team_profiles(spark, root), f"{out}/team_profiles")
     K.write_table(PT.matchup_set(spark, root), f"{out}/matchups")
     K.write_table(TM.pair_predictions(spark, root), f"{out}/pair_predictions")

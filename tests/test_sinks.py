@@ -54,10 +54,17 @@ def test_csv_export_has_header(spark, small_dir, tmp_root):
 
 
 def test_full_run_writes_every_table(spark, small_dir, tmp_root):
-    from courtside.plans import pipelines
+    from courtside.plans import models, pipelines
 
     out = os.path.join(tmp_root, "run")
     pipelines.run_all(spark, small_dir, out)
-    for name in ["player_games", "ratings", "training_set", "projections", "player_mart", "team_profiles", "matchups", "pair_predictions"]:
+    for name in [
+        "player_games", "rosters", "player_season", "ratings", "training_set", "external_metrics", "unmatched_names",
+        "projections", "player_mart", "team_profiles", "matchups", "pair_predictions",
+    ]:
         assert spark.read.parquet(os.path.join(out, name)).count() > 0, name
     assert os.path.isdir(os.path.join(out, "player_mart_csv"))
+    team_games = spark.read.parquet(os.path.join(out, "team_games"))
+    one_sided = spark.read.parquet(os.path.join(out, "team_games_one_sided"))
+    assert one_sided.count() == team_games.where("complete = 0").count()
+    assert same_rows(rows_of(spark.read.parquet(os.path.join(out, "projections"))), rows_of(models.rating_projections(spark, small_dir)))
