@@ -8,14 +8,20 @@ they share these shingles in the same order, which follows their edit
 similarity rather than the mere overlap of their words.
 
 Texts that share a tuple form a bucket. Comparing all pairs of a large bucket
-would grow with its square, so each text is compared with ``PIVOTS`` members
-only. The bucket is dealt into as many parts, and each part gives the text met
-most often over all buckets: in a family of edited copies, one of those closest
-to all the others. A pair counts as
+would grow with its square, so each text is first compared with ``PIVOTS``
+members only. The bucket is dealt into as many parts, and each part gives the
+text met most often over all buckets: in a family of edited copies, one of those
+closest to all the others. A pair counts as
 linked if the longest common subsequence of their shingles, searched within
 the band that the threshold leaves, holds at least ``SIMILARITY`` of all their
 shingles. Linked texts form classes.
 
+Texts of one bucket that are then still in different classes are compared too,
+unless their rarest shingles rule a link out. With the shingles of all texts in
+one fixed order, two texts that are similar enough share one among the first
+fifth of each, with enough shingles after it. Any order is right; with the rarest
+first, a passage that many texts quote brings no pairs.
+
 At a similarity of 0.8, sixteen tuples of three miss a pair once in 100,000.
 
 Defined cases: upper and lower case A-Z and white space don't count; a text of
@@ -28,6 +34,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +50,8 @@ SIMILARITY = 0.8
 SKETCHES = 16
 TUPLE = 3
 PIVOTS = 4
+#: Shingles in more texts than this are put in order of their number; the others come before them.
+COMMON = 20
 
 _ODD = np.random.default_rng(5).integers(1, 1 << 63, (2, 64), np.uint64) | np.uint64(1)
 
@@ -147,6 +156,56 @@ def _linked(pairs: DataFrame, words: int, least: float) -> DataFrame:
     return pairs.select("a", "b", "words_a", "words_b").mapInArrow(run, "a binary, b binary")
 
 
+def _unlinked_pairs(texts: DataFrame, words: int, least: float) -> DataFrame:
+    """Pairs ``a, b`` of ``texts`` with different labels that can reach the similarity ``least``.
+
+    ``texts`` has ``digest, label, words``.
+    """
+
+    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(np.frombuffer(x, np.uint32), words) for x in batch.column(0).to_pylist()]
+            if found:
+                keys, counts = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
+
+    counts = texts.select("words").mapInArrow(every, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    common = counts.where(F.col("n") > COMMON).orderBy("shingle").toPandas()
+    shared = texts.sparkSession.sparkContext.broadcast((common["shingle"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, numbers = shared.value
+        for batch in batches:
+            rows, sizes, places, out = [], [], [], []
+            for row, x in enumerate(batch.column(2).to_pylist()):
+                own = shingles(np.frombuffer(x, np.uint32), words).view(np.int64)
+                number = np.zeros(len(own), np.int64)
+                if len(keys):
+                    at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                    number = np.where(keys[at] == own, numbers[at], 0)
+                first = len(own) - ceil(least * len(own) - 1e-6) + 1
+                out.append(own[np.lexsort((own, number))[:first]])
+                places.append(np.arange(len(out[-1])))
+                rows.append(np.full(len(out[-1]), row))
+                sizes.append(np.full(len(out[-1]), len(own)))
+            if out:
+                digests, labels = (batch.column(c).take(pa.array(np.concatenate(rows))) for c in (0, 1))
+                numbers_of = [pa.array(np.concatenate(x)) for x in (out, places, sizes)]
+                yield pa.RecordBatch.from_arrays([digests, labels, *numbers_of], names=["digest", "label", "shingle", "place", "size"])
+
+    rare = materialize(texts.select("digest", "label", "words").mapInArrow(rarest, "digest binary, label binary, shingle long, place long, size long"))
+    # The largest class of a shingle is only compared with the others, never with itself.
+    classes = rare.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle")
+    largest = classes.agg(F.max(F.struct("n", "label"))["label"].alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    met = materialize(rare.join(largest.drop("classes"), "shingle"))
+    x, y = met.where("label != largest").alias("x"), met.alias("y")
+    left = F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place"))
+    enough = left >= F.expr("x.size + y.size") * (least / (1 + least)) - 1e-6
+    once = F.expr("x.label != y.label AND (y.label = y.largest OR x.digest < y.digest)")
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & once & enough)
+    return pairs.select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b")).distinct()
+
+
 def near_duplicate_classes(
     docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, sketches: int = SKETCHES, size: int = TUPLE
 ) -> DataFrame:
@@ -169,11 +228,22 @@ def near_duplicate_classes(
     coded = _digests(docs, sketches, size, words, keep_words=True)
     same = (coded["digest"] == needed["digest"]) & coded["doc_id"].eqNullSafe(needed["doc_id"])
     coded = materialize(coded.join(needed, same, "left_semi").select("digest", F.col("data").alias("words")))
-    both = pairs.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b"))
-    both = both.join(coded.toDF("a", "words_a"), "a").join(coded.toDF("b", "words_b"), "b")
-    labels = connected_components(_linked(both, words, similarity))
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(coded.toDF("a", "words_a"), "a").join(coded.toDF("b", "words_b"), "b")
+        return materialize(_linked(both, words, similarity))
 
     label = F.coalesce("label", "digest")
+    links = links_of(pairs.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")))
+    labels = connected_components(links)
+    # In a bucket of two, one text is a pivot.
+    apart = crowded.where("n > 2").join(labels.withColumnRenamed("node", "digest"), "digest", "left").select("key", "digest", label.alias("label"))
+    split = apart.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    apart = apart.join(split, "key", "left_semi").select("digest", "label").distinct()
+    more = links_of(materialize(_unlinked_pairs(materialize(coded.join(apart, "digest")), words, similarity)))
+    if not more.isEmpty():
+        labels = connected_components(links.union(more))
+
     labelled = texts.select("digest", "doc_id").join(labels.withColumnRenamed("node", "digest"), "digest", "left").select("digest", "doc_id", label.alias("label"))
     classes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"))
     of_text = labelled.select("digest", "label").join(classes, "label").select("digest", "class_id")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 from hashlib import sha256
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -126,6 +127,26 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert near_dedup.keep_one_of_each(table(spark, rows)).count() == 42
 
 
+def test_copies_far_from_the_central_ones_are_linked(spark):
+    rng = random.Random(14)
+    rows = []
+    for _ in range(8):
+        words = prose(rng, 150).split()
+        for _ in range(40):
+            copy = words.copy()
+            for at in rng.sample(range(150), rng.randint(2, 5)):
+                copy[at] = f"changed{rng.randrange(3)}"
+            rows.append((len(rows), " ".join(copy)))
+    labelled = [near_dedup.shingles(w) for w in near_dedup.word_codes([t for _, t in rows])]
+    want = list(range(len(rows)))
+    for i, j in combinations(range(len(rows)), 2):
+        if i // 40 == j // 40 and want[i] != want[j] and near_dedup.similarity(labelled[i], labelled[j]):
+            low, high = sorted((want[i], want[j]))
+            want = [low if c == high else c for c in want]
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(table(spark, rows)).collect()}
+    assert classes == dict(enumerate(want))
+
+
 def test_shingle_similarity_is_the_longest_common_subsequence():
     a = near_dedup.shingles(np.arange(104, dtype=np.uint32))
     assert near_dedup.similarity(a, a) == 1.0
