@@ -4,13 +4,15 @@ A logistic regression over single words and word pairs tells the licence
 families apart from ordinary text. It is fitted to excerpts of the notices
 below and to paragraphs sampled from the corpus. Only words and pairs of the
 notices get a weight, so most paragraphs meet no weight at all and need no
-scoring. A paragraph whose best family stays under the confidence that the
-sampled paragraphs reach by chance is unknown. What remains is confirmed by
-comparison with the notice: ``SIMILARITY`` of the words of one of its
-sentences must occur in the paragraph.
+scoring. Notices are often wrapped, so a paragraph ends only at a line without
+words. In it, the passages are sought that hold ``SIMILARITY`` of the words and
+pairs of a notice's sentence within twice the sentence's length. A passage
+counts if the regression gives it the same family, with more confidence than
+the sampled lines reach by chance.
 
 Defined cases: null and empty texts have no notices; repeated rows are scanned
-alike; a document may hold several families.
+alike; a document, a paragraph and a line may hold several families; a notice's
+place is that of the lines it touches.
 """
 
 from __future__ import annotations
@@ -61,20 +63,56 @@ NOTICES = {
 }
 
 
-def _terms(block: T.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Paragraph starts and stops, and the word and pair hashes with their paragraph."""
+@dataclass
+class Terms:
+    """Word and pair hashes of a block, with the word at which each starts and its line or paragraph."""
+
+    hashes: np.ndarray
+    at: np.ndarray
+    of: np.ndarray
+    starts: np.ndarray
+
+
+def _terms(block: T.Block, wrapped: bool = False) -> Terms:
+    """The terms by line, or by paragraph if lines are ``wrapped``."""
     codes = T.lower_codes()[block.codes]
-    line = (block.codes != 10) & (block.codes != 13)
-    line[block.stops[:-1]] = False
-    first, last = T.runs(line)
     kinds = T.char_classes()[block.codes]
     inside = (kinds == T.LETTER) | (kinds == T.NUMBER)
     starts, stops = T.runs(inside)
     words = T.span_hashes(codes, starts, stops)
-    of = np.searchsorted(first, starts, "right") - 1
+    end = (block.codes == 10) | (block.codes == 13)
+    end[1:] &= (block.codes[1:] != 10) | (block.codes[:-1] != 13)
+    line = np.cumsum(end)[starts]
+    part = np.searchsorted(block.starts, starts, "right")
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(line) > int(wrapped)) | (np.diff(part) > 0)
+    of = np.cumsum(new) - 1
     pair = np.flatnonzero(of[1:] == of[:-1])
     pairs = T.mix(words[pair] * np.uint64(3) + words[pair + 1])
-    return first, last, np.concatenate([words, pairs]), np.concatenate([of, of[pair]])
+    return Terms(np.concatenate([words, pairs]), np.concatenate([np.arange(len(words)), pair]), np.concatenate([of, of[pair]]), starts)
+
+
+def _passages(at: np.ndarray, terms: np.ndarray, weights: dict[int, float], span: int) -> list[tuple[float, int, int]]:
+    """Similarity, first and last word of the passages of up to ``span`` words like a sentence, none overlapping.
+
+    ``terms`` are those of the sentence that occur, in order of their word ``at``.
+    """
+    found, held, total, left = [], dict.fromkeys(weights, 0), 0.0, 0
+    where, which = at.tolist(), terms.tolist()
+    for right, term in enumerate(which):
+        total += weights[term] * (not held[term])
+        held[term] += 1
+        while where[right] - where[left] >= span or held[which[left]] > 1:
+            held[which[left]] -= 1
+            total -= weights[which[left]] * (not held[which[left]])
+            left += 1
+        if total >= SIMILARITY - 1e-9:
+            found.append((min(total, 1.0), where[left], where[right]))
+    best: list[tuple[float, int, int]] = []
+    for passage in sorted(found, key=lambda p: (-round(p[0], 9), p[2] - p[1], p[1])):
+        if all(passage[2] < b or passage[1] > c for _, b, c in best):
+            best.append(passage)
+    return best
 
 
 @dataclass
@@ -86,8 +124,8 @@ class LicenseModel:
     least: float
     sentences: list[list[np.ndarray]]
 
-    def _features(self, terms: np.ndarray, of: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Paragraphs that hold weighted terms, and which they hold."""
+    def _features(self, terms: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lines or paragraphs that hold weighted terms, and which they hold."""
         at = self.terms.find(terms)
         hit = np.flatnonzero(at >= 0)
         rows, back = np.unique(of[hit], return_inverse=True)
@@ -103,25 +141,64 @@ class LicenseModel:
 
     def scan(self, texts: list[str | None]) -> list[list[dict]]:
         found: list[list[dict]] = [[] for _ in texts]
+        sentences = [(k, np.unique(s, return_counts=True)) for k, own in enumerate(self.sentences) for s in own]
+        share = np.zeros((len(self.terms.keys), len(sentences)), np.float32)
+        for j, (_, (terms, counts)) in enumerate(sentences):
+            share[terms, j] = counts / counts.sum()
         for block in T.blocks(texts):
-            first, last, terms, of = _terms(block)
-            rows, held = self._features(terms, of, len(first))
+            terms = _terms(block, wrapped=True)
+            rows, held = self._features(terms.hashes, terms.of)
             if not len(rows):
                 continue
-            chance = self.chances(held)
-            best = chance[:, :-1].argmax(1)
-            sure = chance[np.arange(len(rows)), best]
-            for i in np.flatnonzero(sure > self.least).tolist():
-                similarity = max(float(held[i, s].mean()) for s in self.sentences[best[i]])
-                if similarity >= SIMILARITY:
-                    a, b = int(first[rows[i]]), int(last[rows[i]])
-                    part = np.searchsorted(block.starts, a, "right") - 1
-                    shift = int(block.offsets[part] - block.starts[part])
-                    found[block.rows[part]].append(
-                        {"start": a + shift, "stop": b + shift, "family": self.families[best[i]], "probability": float(sure[i]), "similarity": similarity}
-                    )
+            like = np.argwhere(held @ share >= SIMILARITY - 1e-4)
+            if not len(like):
+                continue
+            which = self.terms.find(terms.hashes)
+            hit = np.flatnonzero(which >= 0)
+            hit = hit[np.argsort(terms.at[hit], kind="stable")]
+            at, of, which = terms.at[hit], terms.of[hit], which[hit]
+            passages = []
+            for row, j in like.tolist():
+                own = slice(*np.searchsorted(of, [rows[row], rows[row] + 1]))
+                family, (known, counts) = sentences[j]
+                mine = np.isin(which[own], known)
+                weights = dict(zip(known.tolist(), (counts / counts.sum()).tolist(), strict=True))
+                # A sentence of n words has n - 1 pairs.
+                passages += [(family, *p) for p in _passages(at[own][mine], which[own][mine], weights, int(counts.sum()) + 1)]
+            if not passages:
+                continue
+            features = np.zeros((len(passages), len(self.terms.keys)), np.float32)
+            for i, (_, _, a, b) in enumerate(passages):
+                features[i, which[slice(*np.searchsorted(at, [a, b + 1]))]] = 1
+            chance = self.chances(features)
+            taken: dict[tuple[int, int], list[tuple[int, int]]] = {}
+            notices = []
+            for i in sorted(range(len(passages)), key=lambda i: (-passages[i][1], i)):
+                family, similarity, a, b = passages[i]
+                sure = float(chance[i, family])
+                if chance[i, :-1].argmax() != family or sure <= self.least:
+                    continue
+                part = int(np.searchsorted(block.starts, terms.starts[a], "right")) - 1
+                start, stop = self._lines(block, part, int(terms.starts[a]), int(terms.starts[b]))
+                others = taken.setdefault((part, family), [])
+                if all(stop <= x or start >= y for x, y in others):
+                    others.append((start, stop))
+                    notices.append((part, start, stop, family, sure, similarity))
+            for part, start, stop, family, sure, similarity in sorted(notices):
+                shift = int(block.offsets[part] - block.starts[part])
+                found[block.rows[part]].append(
+                    {"start": start + shift, "stop": stop + shift, "family": self.families[family], "probability": sure, "similarity": similarity}
+                )
         return found
 
+    @staticmethod
+    def _lines(block: T.Block, part: int, first: int, last: int) -> tuple[int, int]:
+        """Start of the line that holds ``first`` and stop of the one that holds ``last``."""
+        low, high = int(block.starts[part]), int(block.stops[part])
+        start = max(block.text.rfind(end, low, first) + 1 for end in "\n\r")
+        stop = min(high if (at := block.text.find(end, last, high)) < 0 else at for end in "\n\r")
+        return max(low, start), stop
+
 
 def fit(ordinary: list[str], rounds: int = 300) -> LicenseModel:
     """Fit to excerpts of the notices and to the paragraphs of ``ordinary`` texts."""
@@ -131,7 +208,7 @@ def fit(ordinary: list[str], rounds: int = 300) -> LicenseModel:
     for k, notices in enumerate(NOTICES.values()):
         sentences.append([])
         for notice in notices:
-            terms = next(_terms(b)[2] for b in T.blocks([notice]))
+            terms = next(_terms(b).hashes for b in T.blocks([notice]))
             sentences[k].append(terms)
             keys.append(terms)
             words = notice.split()
@@ -145,8 +222,10 @@ def fit(ordinary: list[str], rounds: int = 300) -> LicenseModel:
     places = [[table.find(s) for s in own] for own in sentences]
     model = LicenseModel(families, table, np.zeros((len(table.keys), classes), np.float32), np.zeros(classes), 0.5, places)
 
-    known = [held for b in T.blocks(excerpts) for held in [model._features(*_terms(b)[2:], 0)[1]]]
-    plain = [held for b in T.blocks(ordinary) for held in [model._features(*_terms(b)[2:], 0)[1]]]
+    def features(texts: list[str]) -> list[np.ndarray]:
+        return [model._features(t.hashes, t.of)[1] for t in map(_terms, T.blocks(texts))]
+
+    known, plain = features(excerpts), features(ordinary)
     plain = np.concatenate([np.zeros((1, len(table.keys)), np.float32), *plain])
     # Sampled paragraphs that hold most of a notice are notices themselves.
     notice = np.max([plain[:, p].mean(1) for own in places for p in own], axis=0) >= SIMILARITY

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from hashlib import sha256
 from itertools import combinations
 from pathlib import Path
@@ -263,6 +264,22 @@ def test_notices_are_found_and_prose_is_not(spark):
     assert [[n["family"] for n in own] for own in found] == [["MIT"], [], [], ["CC-BY-NC"]]
 
 
+def test_wrapped_and_adjoining_notices_are_found():
+    rng = random.Random(15)
+    plain = [prose(rng, 50) + " the work is under version 3 of this" for _ in range(40)]
+    model = license_scan.fit(plain)
+    for family, notices in license_scan.NOTICES.items():
+        for notice in notices:
+            for width in (30, 72):
+                lines = textwrap.wrap(notice, width)
+                text = "\n".join([plain[0], *(f"# {x}" for x in lines), plain[1]])
+                (found,) = model.scan([text])[0]
+                assert found["family"] == family and found["similarity"] > 0.99
+                assert text[found["start"] : found["stop"]] == "\n".join(f"# {x}" for x in lines)
+    both = "Licensed under the MIT license. Licensed under the Apache License, Version 2.0."
+    assert sorted(n["family"] for n in model.scan([both])[0]) == ["Apache-2.0", "MIT"]
+
+
 def test_sparse_sites_lean_on_the_rest(spark):
     rng = random.Random(12)
     bad = ["$$$ %% " * 20 + prose(rng, 5) for _ in range(120)]
