@@ -8,7 +8,9 @@ scoring. Notices are often wrapped, so a paragraph ends only at a line without
 words. In it, the passages are sought that hold ``SIMILARITY`` of the words and
 pairs of a notice's sentence within twice the sentence's length. A passage
 counts if the regression gives it the same family, with more confidence than
-the sampled lines reach by chance.
+the sampled lines reach by chance. Lines that look like a licence to the
+regression, in a paragraph without such a passage, are a notice of the family
+``UNKNOWN``.
 
 Defined cases: null and empty texts have no notices; repeated rows are scanned
 alike; a document, a paragraph and a line may hold several families; a notice's
@@ -30,6 +32,7 @@ from courtside.llm import text_arrays as T
 SAMPLE = 2000
 MAX_CHARS = 10_000
 SIMILARITY = 0.7
+UNKNOWN = "unknown"
 
 #: Sentences by which the notices of each family are known.
 NOTICES = {
@@ -122,6 +125,7 @@ class LicenseModel:
     weights: np.ndarray
     bias: np.ndarray
     least: float
+    least_unknown: float
     sentences: list[list[np.ndarray]]
 
     def _features(self, terms: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,8 +155,6 @@ class LicenseModel:
             if not len(rows):
                 continue
             like = np.argwhere(held @ share >= SIMILARITY - 1e-4)
-            if not len(like):
-                continue
             which = self.terms.find(terms.hashes)
             hit = np.flatnonzero(which >= 0)
             hit = hit[np.argsort(terms.at[hit], kind="stable")]
@@ -165,32 +167,57 @@ class LicenseModel:
                 weights = dict(zip(known.tolist(), (counts / counts.sum()).tolist(), strict=True))
                 # A sentence of n words has n - 1 pairs.
                 passages += [(family, *p) for p in _passages(at[own][mine], which[own][mine], weights, int(counts.sum()) + 1)]
-            if not passages:
-                continue
             features = np.zeros((len(passages), len(self.terms.keys)), np.float32)
             for i, (_, _, a, b) in enumerate(passages):
                 features[i, which[slice(*np.searchsorted(at, [a, b + 1]))]] = 1
             chance = self.chances(features)
             taken: dict[tuple[int, int], list[tuple[int, int]]] = {}
-            notices = []
+            notices, confirmed = [], set()
             for i in sorted(range(len(passages)), key=lambda i: (-passages[i][1], i)):
                 family, similarity, a, b = passages[i]
                 sure = float(chance[i, family])
                 if chance[i, :-1].argmax() != family or sure <= self.least:
                     continue
+                confirmed.add(int(terms.of[a]))
                 part = int(np.searchsorted(block.starts, terms.starts[a], "right")) - 1
                 start, stop = self._lines(block, part, int(terms.starts[a]), int(terms.starts[b]))
                 others = taken.setdefault((part, family), [])
                 if all(stop <= x or start >= y for x, y in others):
                     others.append((start, stop))
-                    notices.append((part, start, stop, family, sure, similarity))
+                    notices.append((part, start, stop, self.families[family], sure, similarity))
+            notices += self._unknown(block, terms, share, confirmed)
             for part, start, stop, family, sure, similarity in sorted(notices):
                 shift = int(block.offsets[part] - block.starts[part])
                 found[block.rows[part]].append(
-                    {"start": start + shift, "stop": stop + shift, "family": self.families[family], "probability": sure, "similarity": similarity}
+                    {"start": start + shift, "stop": stop + shift, "family": family, "probability": sure, "similarity": similarity}
                 )
         return found
 
+    def _unknown(self, block: T.Block, paragraphs: Terms, share: np.ndarray, confirmed: set[int]) -> list[tuple]:
+        """Runs of licence-like lines in paragraphs that are not ``confirmed``."""
+        lines = _terms(block)
+        rows, held = self._features(lines.hashes, lines.of)
+        if not len(rows):
+            return []
+        chance = 1 - self.chances(held)[:, -1]
+        words = lines.of[: len(lines.starts)]
+        runs: list[list] = []
+        for i in np.flatnonzero(chance > self.least_unknown).tolist():
+            first, last = np.searchsorted(words, [rows[i], rows[i] + 1]).tolist()
+            paragraph, similarity = int(paragraphs.of[first]), float((held[i] @ share).max())
+            if paragraph in confirmed:
+                continue
+            if runs and runs[-1][:2] == [paragraph, first]:
+                runs[-1][1] = last
+                runs[-1][3:] = [max(runs[-1][3], float(chance[i])), max(runs[-1][4], similarity)]
+            else:
+                runs.append([paragraph, last, first, float(chance[i]), similarity])
+        found = []
+        for _, last, first, sure, similarity in runs:
+            part = int(np.searchsorted(block.starts, lines.starts[first], "right")) - 1
+            found.append((part, *self._lines(block, part, int(lines.starts[first]), int(lines.starts[last - 1])), UNKNOWN, sure, similarity))
+        return found
+
     @staticmethod
     def _lines(block: T.Block, part: int, first: int, last: int) -> tuple[int, int]:
         """Start of the line that holds ``first`` and stop of the one that holds ``last``."""
@@ -220,7 +247,7 @@ def fit(ordinary: list[str], rounds: int = 300) -> LicenseModel:
     table = T.HashTable(np.unique(np.concatenate(keys)))
     classes = len(families) + 1
     places = [[table.find(s) for s in own] for own in sentences]
-    model = LicenseModel(families, table, np.zeros((len(table.keys), classes), np.float32), np.zeros(classes), 0.5, places)
+    model = LicenseModel(families, table, np.zeros((len(table.keys), classes), np.float32), np.zeros(classes), 0.5, 0.5, places)
 
     def features(texts: list[str]) -> list[np.ndarray]:
         return [model._features(t.hashes, t.of)[1] for t in map(_terms, T.blocks(texts))]
@@ -240,7 +267,9 @@ def fit(ordinary: list[str], rounds: int = 300) -> LicenseModel:
         model.weights += 20 * (x.T @ slope - 1e-4 * model.weights)
         model.bias += 20 * slope.sum(0)
     if len(held_out):
-        model.least = max(0.5, float(np.quantile(model.chances(held_out)[:, :-1].max(1), 0.999)))
+        chance = model.chances(held_out)[:, :-1]
+        model.least = max(0.5, float(np.quantile(chance.max(1), 0.999)))
+        model.least_unknown = max(0.5, float(np.quantile(chance.sum(1), 0.999)))
     return model
 
 

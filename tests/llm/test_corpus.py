@@ -280,6 +280,15 @@ def test_wrapped_and_adjoining_notices_are_found():
     assert sorted(n["family"] for n in model.scan([both])[0]) == ["Apache-2.0", "MIT"]
 
 
+def test_notices_of_other_families_are_unknown():
+    rng = random.Random(16)
+    plain = [prose(rng, 50) + " the work is under version 3 of this" for _ in range(40)]
+    text = f"{plain[0]}\nLicensed under the ISC License.\n{plain[1]}"
+    (found,), none = license_scan.fit(plain).scan([text, plain[2]])
+    assert (found["family"], text[found["start"] : found["stop"]], none) == ("unknown", "Licensed under the ISC License.", [])
+    assert found["probability"] > 0.5 and found["similarity"] < license_scan.SIMILARITY
+
+
 def test_sparse_sites_lean_on_the_rest(spark):
     rng = random.Random(12)
     bad = ["$$$ %% " * 20 + prose(rng, 5) for _ in range(120)]
