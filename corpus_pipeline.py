@@ -37,9 +37,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document stands in the training sequences."""
+    """Where each piece of each document stands in the training sequences, numbered in the mix's order."""
     path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(docs, path.read_text(encoding="utf-8"))
+    return packing.pack_documents(docs, path.read_text(encoding="utf-8"), ordered=True)
 
 
 STAGES = [

@@ -11,6 +11,11 @@ Spark deals the pieces at random to groups of about ``GROUP`` pieces, and each
 group is packed largest first by one task. A group ends with one or two
 sequences unfinished, well under one in a thousand at this size.
 
+Documents that stand in training order keep it: each group is then a stretch of
+about ``STRETCH`` documents, and a sequence is numbered by the middle one of its
+documents. Shorter stretches follow the order more closely and leave more
+sequences unfinished.
+
 Defined cases: null and empty texts are a single separator; repeated rows are
 packed as separate documents; an empty table gives no sequences.
 """
@@ -27,7 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm import text_arrays as T
@@ -35,9 +40,12 @@ from courtside.session import materialize
 
 LENGTH = 2048
 GROUP = 10_000
+STRETCH = 2_000
 SPECIAL = "<|endoftext|>"
 
 _KNOWN = 1 << 20
+#: Bits of an ordered sequence's number that tell the pieces of one document apart.
+_PIECE_BITS = 21
 _PIECES = "row long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -178,13 +186,25 @@ def _joined(tokens: Tokens, parts: list[np.ndarray], text: str | None, plain: st
     return np.concatenate(out)
 
 
+def stored_order(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, place`` of documents read from Parquet; ``place`` counts the rows in the order in which they were written."""
+    stored = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("index"))
+    sizes = stored.groupBy("file").agg(F.max("index").alias("last"))
+    # Part numbers have five digits or more.
+    earlier = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("file", F.coalesce(F.sum(F.col("last") + 1).over(earlier), F.lit(0)).alias("first"))
+    return stored.join(F.broadcast(starts), "file").select("doc_id", "text", (F.col("first") + F.col("index")).alias("place"))
+
+
 def document_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, separator: int = 0) -> DataFrame:
     """The pieces of each document with the CRC-32 of their ids, unpacked.
 
     ``vocabulary`` is the JSON text of a byte-level BPE tokenizer file.
-    ``row`` tells rows apart that share a ``doc_id``.
+    ``row`` tells rows apart that share a ``doc_id``; it is the document's
+    ``place`` if ``docs`` has that column.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    ordered = "place" in docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
@@ -192,20 +212,21 @@ def document_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, sepa
         end = np.asarray([separator], np.uint32)
         for batch in batches:
             out = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), _ids_of(tokens, batch.column(1).to_pylist()), strict=True):
+            rows = batch.column(2).to_pylist() if ordered else range(row, row + batch.num_rows)
+            row += batch.num_rows
+            for number, doc_id, ids in zip(rows, batch.column(0).to_pylist(), _ids_of(tokens, batch.column(1).to_pylist()), strict=True):
                 ids = np.concatenate([ids, end]).astype("<u4")
                 first = len(ids) % length or length
                 for k, stop in enumerate(range(first, len(ids) + 1, length)):
                     start = max(0, stop - length) if k else 0
-                    out.append((row, doc_id, k, start, stop - start, zlib.crc32(ids[start:stop])))
-                row += 1
+                    out.append((number, doc_id, k, start, stop - start, zlib.crc32(ids[start:stop])))
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
                     names=["row", "doc_id", "piece", "start", "length", "ids_crc32"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text", *["place"] * ordered).mapInArrow(cut, _PIECES)
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -237,20 +258,37 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return sequences, offsets
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, length: int = LENGTH, separator: int = 0) -> DataFrame:
-    """Each piece with its ``sequence_id`` and its ``offset`` there."""
-    pieces = materialize(document_pieces(docs, vocabulary, length, separator))
+def pack_documents(docs: DataFrame, vocabulary: str, length: int = LENGTH, separator: int = 0, ordered: bool = False) -> DataFrame:
+    """Each piece with its ``sequence_id`` and its ``offset`` there.
+
+    With ``ordered``, ``docs`` was read from Parquet and the sequences are
+    numbered in the order in which the documents were written.
+    """
+    pieces = materialize(document_pieces(stored_order(docs) if ordered else docs.select("doc_id", "text"), vocabulary, length, separator))
     full = pieces.where(F.col("length") == length)
     rest = pieces.where(F.col("length") < length)
-    groups = max(1, round(rest.count() / GROUP))
+    groups = max(1, round(rest.count() / (STRETCH if ordered else GROUP)))
     packed = "row long, doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
+        if ordered:
+            group = group.sort_values("row", ignore_index=True)
         bins, offsets = sum_of_squares(group["length"].to_numpy(), length)
-        number = int(group["part"].iloc[0])
-        return group.drop(columns="part").assign(sequence_id=(bins * groups + number) * 2 + 1, offset=offsets)
-
-    part = F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int")
+        if ordered:
+            # A document has at most one piece here, so no two sequences share their middle document.
+            middle = group["row"].groupby(bins).agg(lambda rows: rows.iloc[len(rows) // 2])
+            numbers = middle.loc[bins].to_numpy() << _PIECE_BITS
+        else:
+            numbers = (bins * groups + int(group["part"].iloc[0])) * 2 + 1
+        return group.drop(columns="part").assign(sequence_id=numbers, offset=offsets)
+
+    if ordered:
+        documents = (pieces.agg(F.max("row")).first()[0] or 0) + 1
+        part = F.floor(F.col("row") / F.lit(documents) * groups).cast("int")
+        number = F.shiftleft("row", _PIECE_BITS) + F.col("piece")
+    else:
+        part = F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int")
+        number = 2 * F.monotonically_increasing_id()
     rest = rest.withColumn("part", part).groupBy("part").applyInPandas(pack, packed)
-    alone = full.withColumn("sequence_id", 2 * F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
+    alone = full.withColumn("sequence_id", number).withColumn("offset", F.lit(0).cast("long"))
     return alone.unionByName(rest).drop("row")

@@ -17,8 +17,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from courtside.llm import compression_lm, exact_dedup, language_id, license_scan, mixing, near_dedup, nearest_vectors, packing, quality, toxicity
 from courtside.llm import text_arrays as T
+from courtside.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra", "si", "to") for b in ("ber", "den", "fil", "gon", "hul", "jas", "kem")]
@@ -109,6 +111,20 @@ def test_packing_is_whole_and_gapless(spark, vocabulary):
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 128) * 1.01 + 1
 
 
+def test_sequences_follow_the_training_order(spark, vocabulary):
+    rng = random.Random(17)
+    texts = [prose(rng, int(rng.expovariate(1 / 40))) for _ in range(9000)]
+    stream = materialize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5).orderBy("doc_id"))
+    rows = corpus_pipeline.packed(spark, stream, "").toPandas()
+    assert set(rows.doc_id) == set(range(9000))
+    for _, own in rows.sort_values("offset").groupby("sequence_id"):
+        assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= packing.LENGTH
+        assert np.ptp(own.doc_id) <= 9000 / 4 + 1
+    middle = rows.groupby("sequence_id").doc_id.median().sort_index()
+    assert np.corrcoef(np.arange(len(middle)), middle)[0, 1] > 0.98
+    assert len(middle) <= -(-rows.length.sum() // packing.LENGTH) + 2 * 5
+
+
 def test_near_copies_share_a_class_and_others_do_not(spark):
     rng = random.Random(5)
     rows, family = [], {}
