@@ -142,8 +142,8 @@ def test_knn_is_exact_with_ties_and_repeats(spark):
 
 def test_permutation_pairs_are_permutations(spark):
     df = spark.createDataFrame([(i, i % 7, float(i)) for i in range(500)], "player_id long, season int, v double")
-    me, partner = TU.pair_rows(df, ["player_id", "season"], repeats=3, bucket_rows=64)
-    joined = me.join(partner.select("_rep", "_b", "_pos", F.col("v").alias("dv")), ["_rep", "_b", "_pos"])
+    me, partner = TU.pair_rows(df, ["player_id", "season"], repeats=3)
+    joined = me.join(partner.select("_rep", "_pos", F.col("v").alias("dv")), ["_rep", "_pos"])
     for rep in range(3):
         rows = joined.where(F.col("_rep") == rep).select("v", "dv").collect()
         assert sorted(r["v"] for r in rows) == sorted(r["dv"] for r in rows) == [float(i) for i in range(500)]
