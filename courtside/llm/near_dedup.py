@@ -20,7 +20,12 @@ Texts of one bucket that are then still in different classes are compared too,
 unless their rarest shingles rule a link out. With the shingles of all texts in
 one fixed order, two texts that are similar enough share one among the first
 fifth of each, with enough shingles after it. Any order is right; with the rarest
-first, a passage that many texts quote brings no pairs.
+first, a passage that many texts quote brings no pairs. How rare a shingle is
+comes from a fixed number of counters that shingles share.
+
+A family of copies has far more links than its class needs. Of the pivots that a
+text is linked to, the text keeps the one met most often, and that one is linked to
+the others; many texts then name the same links, and the class stays connected.
 
 At a similarity of 0.8, sixteen tuples of three miss a pair once in 100,000.
 
@@ -50,8 +55,8 @@ SIMILARITY = 0.8
 SKETCHES = 16
 TUPLE = 3
 PIVOTS = 4
-#: Shingles in more texts than this are put in order of their number; the others come before them.
-COMMON = 20
+#: Counters over which the shingles are dealt to tell rare ones from common ones.
+COUNTERS = 1 << 22
 
 _ODD = np.random.default_rng(5).integers(1, 1 << 63, (2, 64), np.uint64) | np.uint64(1)
 
@@ -151,9 +156,20 @@ def _linked(pairs: DataFrame, words: int, least: float) -> DataFrame:
                 similarity(*(shingles(np.frombuffer(x, np.uint32), words) for x in pair), least) > 0
                 for pair in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
             ]
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select([0, 1, 4]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.select("a", "b", "words_a", "words_b", "met").mapInArrow(run, "a binary, b binary, met long")
+
 
-    return pairs.select("a", "b", "words_a", "words_b").mapInArrow(run, "a binary, b binary")
+def _fewer_links(links: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect the same texts as ``links`` from each text ``a`` to its pivots ``b``."""
+    # A text has at most one pivot for each of its sketches and each part of a bucket.
+    pivots = F.reverse(F.array_sort(F.collect_set(F.struct("met", F.col("b").alias("digest")))))["digest"]
+    linked = links.groupBy("a").agg(pivots.alias("pivots"))
+    first = F.col("pivots")[0]
+    others = F.transform(F.slice("pivots", 2, F.size("pivots")), lambda p: F.struct(F.least(first, p).alias("a"), F.greatest(first, p).alias("b")))
+    kept = F.concat(F.array(F.struct("a", first.alias("b"))), others)
+    return linked.select(F.explode(kept).alias("link")).select("link.*").distinct()
 
 
 def _unlinked_pairs(texts: DataFrame, words: int, least: float) -> DataFrame:
@@ -166,23 +182,22 @@ def _unlinked_pairs(texts: DataFrame, words: int, least: float) -> DataFrame:
         for batch in batches:
             found = [shingles(np.frombuffer(x, np.uint32), words) for x in batch.column(0).to_pylist()]
             if found:
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
+                keys, counts = np.unique(np.concatenate(found) % np.uint64(COUNTERS), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int32)), pa.array(counts)], names=["counter", "n"])
 
-    counts = texts.select("words").mapInArrow(every, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = counts.where(F.col("n") > COMMON).orderBy("shingle").toPandas()
-    shared = texts.sparkSession.sparkContext.broadcast((common["shingle"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+    counts = texts.select("words").mapInArrow(every, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    met = np.zeros(COUNTERS, np.float32)
+    met[counts["counter"].to_numpy(np.int64)] = counts["n"]
+    shared = texts.sparkSession.sparkContext.broadcast(met)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, numbers = shared.value
+        numbers = shared.value
         for batch in batches:
             rows, sizes, places, out = [], [], [], []
             for row, x in enumerate(batch.column(2).to_pylist()):
-                own = shingles(np.frombuffer(x, np.uint32), words).view(np.int64)
-                number = np.zeros(len(own), np.int64)
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                    number = np.where(keys[at] == own, numbers[at], 0)
+                own = shingles(np.frombuffer(x, np.uint32), words)
+                number = numbers[(own % np.uint64(COUNTERS)).astype(np.int64)]
+                own = own.view(np.int64)
                 first = len(own) - ceil(least * len(own) - 1e-6) + 1
                 out.append(own[np.lexsort((own, number))[:first]])
                 places.append(np.arange(len(out[-1])))
@@ -219,12 +234,14 @@ def near_duplicate_classes(
     met = crowded.groupBy("digest").agg(F.sum("n").alias("met"))
     text = F.struct("digest", "doc_id")
     part = F.pmod(F.xxhash64("digest"), F.lit(PIVOTS))
-    central = [F.max_by(F.when(part == k, text), F.when(part == k, F.struct("met", "digest"))) for k in range(PIVOTS)]
+    central = [F.max(F.when(part == k, F.struct("met", "digest", "doc_id"))) for k in range(PIVOTS)]
     pivots = crowded.join(met, "digest").groupBy("key").agg(F.array_compact(F.array(*central)).alias("pivots"))
     pairs = crowded.join(pivots, "key").select(text.alias("x"), F.explode("pivots").alias("y")).where("x.digest != y.digest")
-    pairs = materialize(pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct())
+    # Two pivots can meet both ways round; they are compared once.
+    once = pairs.groupBy(F.least("x.digest", "y.digest"), F.greatest("x.digest", "y.digest")).agg(F.min(F.struct("x", "y")).alias("pair"))
+    pairs = materialize(once.select("pair.*"))
 
-    needed = pairs.select("x.*").union(pairs.select("y.*")).distinct()
+    needed = pairs.select("x.*").union(pairs.select("y.digest", "y.doc_id")).distinct()
     coded = _digests(docs, sketches, size, words, keep_words=True)
     same = (coded["digest"] == needed["digest"]) & coded["doc_id"].eqNullSafe(needed["doc_id"])
     coded = materialize(coded.join(needed, same, "left_semi").select("digest", F.col("data").alias("words")))
@@ -234,15 +251,15 @@ def near_duplicate_classes(
         return materialize(_linked(both, words, similarity))
 
     label = F.coalesce("label", "digest")
-    links = links_of(pairs.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")))
+    links = _fewer_links(links_of(pairs.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b"), "y.met")))
     labels = connected_components(links)
     # In a bucket of two, one text is a pivot.
     apart = crowded.where("n > 2").join(labels.withColumnRenamed("node", "digest"), "digest", "left").select("key", "digest", label.alias("label"))
     split = apart.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
     apart = apart.join(split, "key", "left_semi").select("digest", "label").distinct()
-    more = links_of(materialize(_unlinked_pairs(materialize(coded.join(apart, "digest")), words, similarity)))
+    more = links_of(materialize(_unlinked_pairs(materialize(coded.join(apart, "digest")), words, similarity).withColumn("met", F.lit(0).cast("long"))))
     if not more.isEmpty():
-        labels = connected_components(links.union(more))
+        labels = connected_components(links.union(more.select("a", "b")))
 
     labelled = texts.select("digest", "doc_id").join(labels.withColumnRenamed("node", "digest"), "digest", "left").select("digest", "doc_id", label.alias("label"))
     classes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"))
