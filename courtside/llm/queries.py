@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import compression_lm, exact_dedup, language_id, license_scan, mixing, near_dedup, nearest_vectors, packing, quality, toxicity
+from courtside.llm import compression_lm, exact_dedup, hard_negatives, language_id, license_scan, mixing, near_dedup, nearest_vectors, packing, quality, token_links, toxicity
 from courtside.session import materialize
 
 
@@ -88,3 +88,23 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = _read(spark, root, "documents")
     model = quality.train(docs, _read(spark, root, "labels"))
     return quality.score_documents(docs, model, F.col("source"), F.col("lang"))
+
+
+def hard_negative_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth embedding and each of its positives, the rows of other labels that score nearly as high.
+
+    Every seventh row counts with the next of the ten labels, which breaks up labels that follow the vectors too closely.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(_read(spark, root, "embeddings"), F.col("id") % 100 == 0, "vec_id", "embedding", label)
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Links between the byte-level and the piece tokens of every document.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` and
+    defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    vocabulary, model = (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), (folder / "piece_bpe_32k.model").read_bytes()
+    return token_links.link_documents(_read(spark, root, "documents"), vocabulary, model)
