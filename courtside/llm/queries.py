@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import compression_lm, exact_dedup, hard_negatives, language_id, license_scan, mixing, near_dedup, nearest_vectors, packing, quality, token_links, toxicity
+from courtside.llm import compression_lm, exact_dedup, hard_negatives, language_id, license_scan, mixing, near_dedup, nearest_vectors, packing, quality, secret_scan, token_links, toxicity
 from courtside.session import materialize
 
 
@@ -108,3 +108,18 @@ def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None =
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     vocabulary, model = (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), (folder / "piece_bpe_32k.model").read_bytes()
     return token_links.link_documents(_read(spark, root, "documents"), vocabulary, model)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets in every document: how many of each known form, and where all of them stand."""
+    found = secret_scan.scan_documents(_read(spark, root, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != "other")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in secret_scan.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(known), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
