@@ -1,8 +1,8 @@
 """Player-season features from clean games, rosters and team pace.
 
-All per-season statistics come from one ``groupBy(player_id, season)`` over
-the clean game table, so every feature of a season is computed in a single
-pass with partial aggregation. Dimensions (roster, main team, pace) are made
+All per-season statistics come from sums per player, season and team, taken in one
+pass over the clean game table. A small second aggregate adds up a player's teams,
+forms the means and rates, and picks the main team. Dimensions (roster, main team, pace) are made
 unique on their keys before they are joined, so no join multiplies rows.
 """
 
@@ -62,52 +62,66 @@ def main_team(games: DataFrame) -> DataFrame:
 
     Also returns that count and the number of distinct teams played for.
     """
-    per_team = games.groupBy("player_id", "season", "team_id").agg(F.count(F.lit(1)).alias("n"))
+    per_team = games.groupBy("player_id", "season", "team_id").agg(F.count(F.lit(1)).alias("games"))
     return per_team.groupBy("player_id", "season").agg(
-        F.max_by(F.col("team_id"), F.struct(F.col("n"), -F.col("team_id"))).alias("team_id"),
-        F.max("n").alias("games_with_team"),
+        _main_team().alias("team_id"),
+        F.max("games").alias("games_with_team"),
         F.count(F.lit(1)).alias("teams_played"),
     )
 
 
-def season_stats(games: DataFrame) -> DataFrame:
-    """Per (player, season) box-score means, per-36 rates and usage.
+def _main_team() -> F.Column:
+    return F.max_by(F.col("team_id"), F.struct(F.col("games"), -F.col("team_id")))
+
+
+def _possessions() -> F.Column:
+    return F.col("fga") + F.lit(0.44) * F.col("fta") + F.col("tov")
+
+
+def _per_game() -> dict[str, F.Column]:
+    """What a season's means are taken of, game by game."""
+    c = F.col
+    plain = {f"{x}_mean": c(x) for x in ("pts", "reb", "ast", "plus_minus", "stl", "blk", "tov")}
+    return plain | {
+        "min_per_game": c("minutes"),
+        "efg_pct": C.ratio(c("fgm") + F.lit(0.5) * c("fg3m"), "fga"),
+        "ts_pct": C.ratio("pts", F.lit(2.0) * (c("fga") + F.lit(0.44) * c("fta"))),
+        "fg3_pct": C.ratio("fg3m", "fg3a"),
+        "ft_pct": C.ratio("ftm", "fta"),
+    }
+
+
+def team_season_sums(games: DataFrame) -> DataFrame:
+    """Games, sums and numbers of values per (player, season, team), which later games can be added to."""
+    sums = {f"sum_{n}": F.sum(x) for n, x in _per_game().items()}
+    counts = {f"n_{n}": F.count(x) for n, x in _per_game().items()}
+    totals = {"sum_fgm": F.sum("fgm"), "sum_fg3m": F.sum("fg3m"), "sum_possessions": F.sum(_possessions())}
+    aggs = [x.alias(n) for n, x in (sums | counts | totals).items()]
+    return games.groupBy("player_id", "season", "team_id").agg(F.count(F.lit(1)).alias("games"), *aggs)
+
+
+def season_stats(sums: DataFrame) -> DataFrame:
+    """Per (player, season) the main team, box-score means, per-36 rates and usage, from ``team_season_sums``.
 
     Shooting percentages are means of per-game ratios; per-36 rates, usage
     and assist ratio are ratios of season sums. Zero denominators give NULL.
     """
-    c = F.col
-    mins = c("minutes")
-    poss = c("fga") + F.lit(0.44) * c("fta") + c("tov")
+    def total(name: str) -> F.Column:
+        return F.sum(f"sum_{name}")
 
-    def per36(x):
-        return F.lit(36.0) * C.ratio(F.sum(x), F.sum(mins))
+    def per36(name: str) -> F.Column:
+        return F.lit(36.0) * C.ratio(total(f"{name}_mean"), total("min_per_game"))
 
-    gp = F.countDistinct("game_id")
-    return games.groupBy("player_id", "season").agg(
+    gp = F.sum("games")
+    points = F.lit(2) * (total("fgm") - total("fg3m")) + F.lit(3) * total("fg3m")
+    return sums.groupBy("player_id", "season").agg(
         gp.alias("gp"),
-        F.avg("pts").alias("pts_mean"),
-        F.avg("reb").alias("reb_mean"),
-        F.avg("ast").alias("ast_mean"),
-        F.avg("plus_minus").alias("plus_minus_mean"),
-        F.avg(mins).alias("min_per_game"),
-        F.avg("stl").alias("stl_mean"),
-        F.avg("blk").alias("blk_mean"),
-        F.avg("tov").alias("tov_mean"),
-        F.avg(C.ratio(c("fgm") + F.lit(0.5) * c("fg3m"), "fga")).alias("efg_pct"),
-        F.avg(C.ratio("pts", F.lit(2.0) * (c("fga") + F.lit(0.44) * c("fta")))).alias("ts_pct"),
-        F.avg(C.ratio("fg3m", "fg3a")).alias("fg3_pct"),
-        F.avg(C.ratio("ftm", "fta")).alias("ft_pct"),
-        per36("pts").alias("pts36"),
-        per36("reb").alias("reb36"),
-        per36("ast").alias("ast36"),
-        per36("tov").alias("tov36"),
-        per36("plus_minus").alias("pm36"),
-        per36("stl").alias("stl36"),
-        per36("blk").alias("blk36"),
-        C.ratio(F.sum(poss), F.sum(mins) / F.lit(48.0)).alias("usage_rate"),
-        C.ratio(F.sum("ast"), F.sum("tov")).alias("ast_tov_ratio"),
-        C.ratio(F.lit(2) * (F.sum("fgm") - F.sum("fg3m")) + F.lit(3) * F.sum("fg3m"), gp).alias("esv_mean"),
+        _main_team().alias("team_id"),
+        *[C.ratio(total(n), F.sum(f"n_{n}")).alias(n) for n in _per_game()],
+        *[per36(n).alias(f"{short}36") for n, short in (("pts", "pts"), ("reb", "reb"), ("ast", "ast"), ("tov", "tov"), ("plus_minus", "pm"), ("stl", "stl"), ("blk", "blk"))],
+        C.ratio(total("possessions"), total("min_per_game") / F.lit(48.0)).alias("usage_rate"),
+        C.ratio(total("ast_mean"), total("tov_mean")).alias("ast_tov_ratio"),
+        C.ratio(points, gp).alias("esv_mean"),
         C.availability(gp).alias("avail"),
     )
 
@@ -119,13 +133,11 @@ def player_season_features(games: DataFrame, teams: DataFrame, rosters: DataFram
     ``rosters`` ``ingest_rosters``. ``keep_extra`` also returns ``stl36`` and
     ``blk36``, which the rating uses.
     """
-    stats = season_stats(games)
-    team = main_team(games).select("player_id", "season", "team_id")
+    stats = season_stats(team_season_sums(games))
     pace = team_pace(teams)
     body = rosters.select("player_id", "season", "height_cm", "bmi", "age", "exp")
     out = (
-        stats.join(team, ["player_id", "season"], "left")
-        .join(pace, ["team_id", "season"], "left")
+        stats.join(pace, ["team_id", "season"], "left")
         .join(body, ["player_id", "season"], "left")
     )
     cols = FEATURE_COLUMNS + (["stl36", "blk36"] if keep_extra else [])

@@ -19,7 +19,8 @@ from courtside.operators import careers as K
 from courtside.operators import players as P
 from courtside.operators import stats as ST
 from courtside.plans import players as PP
-from courtside.session import materialize
+from courtside.session import materialize, scratch_path
+from courtside.sources.sinks import publish, read_published
 
 
 def training(spark: SparkSession, root: str) -> DataFrame:
@@ -100,20 +101,23 @@ def projection_model(spark: SparkSession, root: str) -> tuple[float, dict[str, f
     return fitted_models(spark, root)["ridge"].raw()
 
 
-def store_projection_model(spark: SparkSession, root: str, path: str) -> None:
-    """Fit the projection's model and store it as a table of terms and weights."""
-    intercept, weights = projection_model(spark, root)
-    spark.createDataFrame([("intercept", intercept), *weights.items()], "term string, weight double").write.mode("overwrite").parquet(path)
+def store_model(spark: SparkSession, model: tuple[float, dict[str, float]], path: str) -> None:
+    """Publish a linear model as a table of terms and weights."""
+    intercept, weights = model
+    publish(spark.createDataFrame([("intercept", intercept), *weights.items()], "term string, weight double").coalesce(1), path, None)
 
 
 def load_projection_model(spark: SparkSession, path: str) -> tuple[float, dict[str, float]]:
-    weights = {r.term: r.weight for r in spark.read.parquet(path).collect()}
+    weights = {r.term: r.weight for r in read_published(spark, path).collect()}
     return weights.pop("intercept"), weights
 
 
 def rating_projections(spark: SparkSession, root: str, horizon: int = 5, model: str | None = None) -> DataFrame:
-    """Each player's next seasons, by the model stored at ``model``, or by a new fit if that is not given."""
-    b, w = load_projection_model(spark, model) if model else projection_model(spark, root)
+    """Each player's next seasons, by the model stored at ``model``; without one, a model is fitted and stored first."""
+    if model is None:
+        model = scratch_path(spark, "projection-model")
+        store_model(spark, projection_model(spark, root), model)
+    b, w = load_projection_model(spark, model)
     return RG.project_ratings(rated_rows(spark, root), b, w, horizon)
 
 

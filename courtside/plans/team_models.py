@@ -10,6 +10,8 @@ game data with itself.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,17 +20,18 @@ from pyspark.sql import functions as F
 from courtside.ml import linear as L
 from courtside.ml import pipelines as MP
 from courtside.ml import prep as M
+from courtside.ml import win_models as WM
 from courtside.ml.neighbors import knn
 from courtside.operators import rating as R
 from courtside.operators import stats as ST
 from courtside.operators import teams as T
 from courtside.plans import players as PP
 from courtside.plans import teams as PT
-from courtside.session import materialize, scratch_path
+from courtside.session import in_fixed_order, materialize, scratch_path
 from courtside.sources.tables import read_table
 
-# Nearest-neighbour features: the prior means kept in the matchup table.
-KNN_FEATURES = ["home_pts_prior", "away_pts_prior", "home_reb_prior", "away_reb_prior", "home_ast_prior", "away_ast_prior"]
+# Nearest-neighbour features: the means of both sides before the game.
+KNN_FEATURES = [f"{side}_{s}_prior" for s in T.PRIOR_STATS for side in ("home", "away")]
 # First season of the nearest-neighbour test side; earlier seasons train.
 KNN_CUTOFF = 2022
 # Player-season features the archetypes are clustered on.
@@ -57,23 +60,13 @@ def matchup_features(stats: list[str] | None = None) -> list[str]:
     return [f"{side}_{s}_prior" for s in stats for side in ("home", "away")]
 
 
-def standardise_by(train: DataFrame, features: list[str]) -> dict[str, F.Column]:
-    """Columns centred by the training mean and divided by its population sd (0 when constant)."""
-    r = train.agg(*[x for f in features for x in (F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}"))]).first()
-    out = {}
-    for f in features:
-        m, s = r[f"m_{f}"], r[f"s_{f}"]
-        out[f] = F.lit(0.0) if not s else (F.col(f) - F.lit(m)) / F.lit(s)
-    return out
-
-
 # --- nearest neighbours -------------------------------------------------------
 
 def knn_win_probability(spark: SparkSession, root: str, cutoff: int = KNN_CUTOFF, k: int = 5) -> DataFrame:
-    m = materialize(PT.matchup_set(spark, root).select("game_id", "season", "home_win", *KNN_FEATURES))
+    m = materialize(T.matchup_set(PT.clean_teams(spark, root)).select("game_id", "season", "home_win", *KNN_FEATURES))
     train = m.where(F.col("season") < cutoff)
     test = m.where(F.col("season") >= cutoff)
-    z = standardise_by(train, KNN_FEATURES)
+    z = WM.standard_columns(WM.scale_of(train, KNN_FEATURES))
     zt = train.select("game_id", "home_win", *[z[f].alias(f) for f in KNN_FEATURES])
     zq = test.select(F.col("game_id").alias("qid"), *[z[f].alias(f) for f in KNN_FEATURES])
     nn = knn(zt, zq, KNN_FEATURES, k=k, train_key="game_id", query_key="qid", carry=["home_win"])
@@ -109,22 +102,23 @@ def team_list(teams: DataFrame, profiles: DataFrame, stats: list[str]) -> DataFr
     return T.active_teams(teams).join(profiles.select("team_id", *stats), "team_id", "left")
 
 
+def all_pairs(act: DataFrame, stats: list[str]) -> DataFrame:
+    """Every ordered pair of distinct teams, ``home_id, away_id``, with ``home_`` and ``away_`` means."""
+    listed = act.agg(F.collect_list(F.struct("team_id", *stats)).alias("t"))
+    pairs = listed.select(F.explode("t").alias("h"), "t").select("h", F.explode("t").alias("a")).where("h.team_id != a.team_id")
+    means = [F.col(f"{side}.{s}").cast("double").alias(f"{name}_{s}") for s in stats for side, name in (("h", "home"), ("a", "away"))]
+    return pairs.select(F.col("h.team_id").alias("home_id"), F.col("a.team_id").alias("away_id"), *means)
+
+
 def pair_scores(act: DataFrame, b: float, w: dict[str, float], stats: list[str], model: str = "logistic") -> DataFrame:
     """Every ordered pair of distinct teams scored with ``sigmoid(b + w.x)``; NULL means count as 0."""
-    listed = act.agg(F.collect_list(F.struct("team_id", *stats)).alias("t"))
-    pairs = listed.select(F.explode("t").alias("h"), "t").select("h", F.explode("t").alias("a"))
-    pairs = pairs.where(F.col("h.team_id") != F.col("a.team_id"))
     lin = F.lit(float(b))
     for s in stats:
-        lin = lin + F.lit(w.get(f"home_{s}", 0.0)) * F.coalesce(F.col(f"h.{s}").cast("double"), F.lit(0.0))
-        lin = lin + F.lit(w.get(f"away_{s}", 0.0)) * F.coalesce(F.col(f"a.{s}").cast("double"), F.lit(0.0))
+        for c in (f"home_{s}", f"away_{s}"):
+            lin = lin + F.lit(w.get(c, 0.0)) * F.coalesce(c, F.lit(0.0))
     proba = F.lit(1.0) / (F.lit(1.0) + F.exp(-lin))
-    return pairs.select(
-        F.lit(model).alias("model"),
-        F.col("h.team_id").alias("home_id"),
-        F.col("a.team_id").alias("away_id"),
-        proba.alias("proba"),
-    ).withColumn("pred", (F.col("proba") >= 0.5).cast("int"))
+    scored = all_pairs(act, stats).select(F.lit(model).alias("model"), "home_id", "away_id", proba.alias("proba"))
+    return scored.withColumn("pred", (F.col("proba") >= 0.5).cast("int"))
 
 
 def pair_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -155,11 +149,15 @@ def fixture_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 # --- classifiers on the matchup table -------------------------------------------
 
-def split_matchups(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    ms = T.matchup_set(PT.clean_teams(spark, root), "prior")
+def split_games(ms: DataFrame, seed: int = 42) -> DataFrame:
+    """The matchups with ``label`` and ``side``: a fifth is for testing, with the same share of home wins."""
     return materialize(M.stratified_split(MP.with_label(ms, "home_win"), ["game_id"], "home_win", 0.2, seed))
 
 
+def split_matchups(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    return split_games(T.matchup_set(PT.clean_teams(spark, root), "prior"), seed)
+
+
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     ms = T.matchup_set(PT.clean_teams(spark, root), "prior")
     return M.stratified_split(ms, ["game_id"], "home_win").select("game_id", "home_win", "side")
@@ -181,32 +179,42 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
     return ST.classification_report(logistic_test_predictions(spark, root))
 
 
-def win_classifiers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Fit, store and report the logistic, forest, boosted and nearest-neighbour win models."""
-    split = split_matchups(spark, root)
+def store_win_models(split: DataFrame, folder: str) -> DataFrame:
+    """Fit the four win models on the training side, store them in ``folder`` and report on the test side.
+
+    ``split`` has the matchup features, ``label`` and ``side``. The reports, each with
+    the model's accuracy, are stored beside the models.
+    """
+    spark = split.sparkSession
     train, test = split.where(F.col("side") == "train"), split.where(F.col("side") == "test")
-    feats = matchup_features()
-    n = train.count()
-    folder = scratch_path(spark, "win-classifiers")
+    WM.save(WM.fit(train, matchup_features()), folder)
     reports = []
-    for name, est in MP.classifiers(n).items():
-        model = MP.pipeline(feats, est, impute=False).fit(train)
-        path = MP.save(model, f"{folder}/{name}")
-        pred = model.transform(test).select(F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
-        reports.append(ST.classification_report(pred).select(F.lit(name).alias("model"), "*", F.lit(path).alias("model_path")))
-    z = standardise_by(train, feats)
-    zt = train.select("game_id", "home_win", *[z[f].alias(f) for f in feats])
-    zq = test.select(F.col("game_id").alias("qid"), F.col("home_win").alias("label"), *[z[f].alias(f) for f in feats])
-    nn = knn(zt, zq.drop("label"), feats, k=k, train_key="game_id", query_key="qid", carry=["home_win"])
-    share = nn.groupBy("qid").agg(F.avg(F.col("home_win").cast("double")).alias("proba"))
-    pred = zq.select("qid", "label").join(share, "qid").select(
-        F.col("label").cast("int").alias("label"), (F.col("proba") > 0.5).cast("int").alias("prediction")
-    )
-    reports.append(ST.classification_report(pred).select(F.lit("nearest").alias("model"), "*", F.lit(None).cast("string").alias("model_path")))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    for name, model in WM.load(spark, folder).items():
+        chance = model.probabilities(test, ["game_id", "label"])
+        pred = chance.select(F.col("label").cast("int").alias("label"), (F.col("proba") > 0.5).cast("int").alias("prediction"))
+        reports.append(ST.classification_report(pred).select(F.lit(name).alias("model"), "*", F.lit(f"{folder}/{name}").alias("model_path")))
+    reduce(DataFrame.unionByName, reports).write.parquet(f"{folder}/reports")
+    return spark.read.parquet(f"{folder}/reports")
+
+
+def win_classifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Fit, store and report the logistic, forest, boosted and nearest-neighbour win models."""
+    return store_win_models(split_matchups(spark, root), scratch_path(spark, "win-classifiers"))
+
+
+def score_pairs(teams: DataFrame, folder: str) -> DataFrame:
+    """Every ordered pair of active teams scored by each model stored in ``folder``, from the teams' means so far."""
+    means = teams.groupBy("team_id").agg(*[F.avg(s).alias(s) for s in T.PRIOR_STATS])
+    pairs = all_pairs(team_list(teams, means, T.PRIOR_STATS), T.PRIOR_STATS)
+    pairs = materialize(pairs.withColumnsRenamed({f.removesuffix("_prior"): f for f in matchup_features()}))
+    scored = [m.probabilities(pairs, ["home_id", "away_id"]).withColumn("model", F.lit(name)) for name, m in WM.load(teams.sparkSession, folder).items()]
+    return reduce(DataFrame.unionByName, scored).select("model", "home_id", "away_id", "proba", (F.col("proba") > 0.5).cast("int").alias("pred"))
+
+
+def pair_predictions_by_model(spark: SparkSession, root: str) -> DataFrame:
+    folder = scratch_path(spark, "win-models")
+    store_win_models(split_matchups(spark, root), folder)
+    return score_pairs(PT.clean_teams(spark, root), folder)
 
 
 # --- win-rate regression and team clusters ---------------------------------------
@@ -236,11 +244,12 @@ def win_rate_model(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 
 def kmeans_labels(df: DataFrame, features: list[str], k: int, order_by: str, seed: int = 42) -> DataFrame:
     """K-means on standardised features; clusters renumbered by descending mean of ``order_by``."""
-    data = df.dropna(subset=features)
+    data = materialize(in_fixed_order(df.dropna(subset=features), *features))
     vec = VectorAssembler(inputCols=features, outputCol="_raw").transform(data)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_c").fit(scaled)
-    labelled = model.transform(scaled).drop("_raw", "features")
+    # Stored once: the numbering and the names of the clusters read it again.
+    labelled = materialize(model.transform(scaled).drop("_raw", "features"))
     order = labelled.groupBy("_c").agg(F.avg(order_by).alias("_m"))
     order = order.select("_c", (F.row_number().over(Window.orderBy(F.col("_m").desc(), "_c")) - 1).alias("cluster"))
     return labelled.join(F.broadcast(order), "_c").drop("_c")
@@ -305,7 +314,11 @@ def select_k_best(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
 
 # --- reference SQL (DuckDB) ------------------------------------------------------
 
-KNN_WIN_PROBABILITY_SQL = "WITH matchups AS (" + PT.MATCHUP_SET_SQL + f"""),
+_ALL_PRIORS = PT.MATCHUP_SET_SQL.replace(
+    "AS away_ast_prior", "AS away_ast_prior, " + ", ".join(f"{side[0]}p.{s}_p AS {side}_{s}_prior" for s in ("stl", "blk", "tov") for side in ("home", "away"))
+)
+
+KNN_WIN_PROBABILITY_SQL = "WITH matchups AS (" + _ALL_PRIORS + f"""),
 m AS (SELECT game_id, season, home_win, {", ".join(KNN_FEATURES)} FROM matchups),
 tr AS (SELECT * FROM m WHERE season < {KNN_CUTOFF}),
 st AS (SELECT {", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in KNN_FEATURES)} FROM tr),

@@ -52,6 +52,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def in_fixed_order(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt and sorted by ``keys``, so that a fit that draws rows by their place draws the same ones again."""
+    return df.repartition(df.count() // 100_000 + 1, *keys).sortWithinPartitions(*keys)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Store ``df`` once as Parquet in the shared folder and read it back.
 

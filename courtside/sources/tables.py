@@ -93,12 +93,6 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def read_seasons(spark: SparkSession, path: str, seasons: list[int] | None = None, by: str = "season") -> DataFrame:
-    """Read a season-partitioned table; a season list prunes the partitions read."""
-    df = spark.read.parquet(path)
-    return df.where(df[by].isin(list(seasons))) if seasons else df
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """CSV with a header row, read with a declared schema."""
     return spark.read.option("header", True).schema(schema).csv(path)

@@ -9,26 +9,27 @@ nothing is counted twice.
   by key, and per (player, game) the state keeps the row with the latest
   ``ingested_at`` and the number of versions seen. No row is dropped for
   lateness: a correction arriving months late still replaces the row.
-  Each micro-batch upserts the changed keys into a season-partitioned
-  table, rewriting only the seasons it touched; rows failing validation
+  Each micro-batch upserts the changed keys into a published table,
+  rewriting only the seasons it touched; rows failing validation
   go to a quarantine table with the failed rule.
 * Team standings: copies of a team line are dropped by (team, game), and
   games, wins and losses are summed per (team, season); each micro-batch
   upserts the changed standings.
 
-Both upserts are idempotent, so a micro-batch replayed after a failure
-writes the same result.
+Tables change in one step after all files are written, and both upserts are
+idempotent. A stop in mid-write leaves the table as it was before the
+micro-batch, and the replayed micro-batch writes the same result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from courtside.functions import columns as C
 from courtside.operators import games as G
 from courtside.session import materialize
+from courtside.sources.sinks import publish, read_published
 from courtside.sources.tables import SCHEMAS
 
 PLAYER_KEYS = ["player_id", "game_id"]
@@ -54,40 +55,16 @@ def latest_player_lines(raw: DataFrame) -> DataFrame:
     ).select(*PLAYER_KEYS, *[F.col(f"_row.{c}").alias(c) for c in others], "version_count")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def replace_keys(spark: SparkSession, path: str, changed: DataFrame, rows: DataFrame, keys: list[str]) -> None:
+    """In the published table at ``path``, drop the rows of the ``changed`` keys and add ``rows``.
 
-
-def replace_keys(spark: SparkSession, path: str, changed: DataFrame, rows: DataFrame, keys: list[str], partition: str) -> None:
-    """In the Parquet table at ``path``, drop the rows of the ``changed`` keys and add ``rows``.
-
-    Only the partitions holding changed keys are read and rewritten
-    (dynamic partition overwrite). The merged rows are stored first,
-    so the rewrite never reads the files it replaces. A partition that loses
-    its last row is rewritten as an empty one, which the overwrite would skip.
+    Only the seasons holding changed keys are read and rewritten.
     """
-    current = _read_or_none(spark, path)
-    if current is None:
-        if not rows.isEmpty():
-            _overwrite(materialize(rows), path, partition)
-        return
-    touched = changed.select(F.col(partition).alias("_touched")).distinct()
-    old = current.join(touched, F.col(partition).eqNullSafe(F.col("_touched")), "left_semi")
-    merged = materialize(old.join(changed.select(*keys), keys, "left_anti").unionByName(rows))
-    emptied = old.select(partition).distinct().exceptAll(merged.select(partition).distinct()).collect()
-    _overwrite(merged, path, partition)
-    for (value,) in emptied:
-        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        merged.limit(0).drop(partition).write.mode("overwrite").parquet(f"{path}/{partition}={name}")
-
-
-def _overwrite(df: DataFrame, path: str, partition: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    seasons = [r.season for r in changed.select("season").distinct().collect()]
+    current = read_published(spark, path, seasons)
+    if current is not None:
+        rows = current.join(changed.select(*keys), keys, "left_anti").unionByName(rows)
+    publish(rows, path, replaced=seasons)
 
 
 def player_games_writer(target: str, quarantine: str):
@@ -99,8 +76,8 @@ def player_games_writer(target: str, quarantine: str):
         changed = checked.select(*PLAYER_KEYS, "season")
         good = checked.where(F.col("reason").isNull()).drop("reason")
         bad = checked.where(F.col("reason").isNotNull())
-        replace_keys(spark, target, changed, good, PLAYER_KEYS, "season")
-        replace_keys(spark, quarantine, changed, bad, PLAYER_KEYS, "season")
+        replace_keys(spark, target, changed, good, PLAYER_KEYS)
+        replace_keys(spark, quarantine, changed, bad, PLAYER_KEYS)
 
     return write
 
@@ -134,7 +111,8 @@ def standings_updates(raw: DataFrame) -> DataFrame:
 
 def standings_writer(target: str):
     def write(batch: DataFrame, _batch_id: int) -> None:
-        replace_keys(batch.sparkSession, target, batch, batch, STANDING_KEYS, "season")
+        stored = materialize(batch)
+        replace_keys(batch.sparkSession, target, stored, stored, STANDING_KEYS)
 
     return write
 

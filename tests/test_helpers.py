@@ -78,8 +78,8 @@ def test_weighted_team_scores(spark):
 def test_season_reads_and_csv(spark, tmp_root):
     df = spark.createDataFrame([(1, 2000, 1.0), (2, 2001, 2.0)], "player_id long, season int, v double")
     path = os.path.join(tmp_root, "seasons")
-    K.write_seasons(df, path)
-    assert TB.read_seasons(spark, path, [2001]).count() == 1
+    K.publish(df, path)
+    assert K.read_published(spark, path, [2001]).count() == 1
     csv = os.path.join(tmp_root, "csv")
     K.write_csv(df, csv)
     back = TB.read_csv(spark, csv, df.schema)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courtside.ml import prep as M
 from courtside.ml import regression as RG
+from courtside.ml import neighbors
 from courtside.ml.neighbors import knn
 from courtside.plans import serving as SV
 from courtside.plans import team_models as TM
@@ -140,6 +141,41 @@ def test_knn_is_exact_with_ties_and_repeats(spark):
         assert [i for _, i in sorted(got[q[0]])] == [i for _, i in d]
 
 
+def test_knn_by_group_matches_a_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "LEAF", 40)
+    rnd = random.Random(8)
+    rows = [(i, i // 7, float(rnd.randint(0, 9)), rnd.random() * 9, rnd.random()) for i in range(700)]
+    table = spark.createDataFrame(rows, "id long, player long, x double, y double, z double")
+    found = knn(table, table.select(F.col("id").alias("qid"), F.col("player").alias("own"), "x", "y", "z"), ["x", "y", "z"], k=4, group="player", query_group="own", carry=["player"])
+    got = {}
+    for r in found.orderBy("qid", "rank").collect():
+        got.setdefault(r["qid"], []).append((r["player"], r["id"]))
+    for i, own, *at in rows:
+        best = {}
+        for j, other, *to in rows:
+            if other != own:
+                best[other] = min(best.get(other, (math.inf, 0)), (math.dist(at, to), j))
+        assert got[i] == [(p, j) for _, p, j in sorted((round(d, 9), p, j) for p, (d, j) in best.items())[:4]]
+
+
+def test_points_compared_per_query_stay_flat():
+    rng = np.random.default_rng(9)
+    searched = []
+    for n in (4_000, 64_000):
+        points = rng.normal(size=(n, 3))
+        cuts = []
+        neighbors._cut(points, 64, cuts)
+        leaf, places = np.unique(neighbors._leaves(cuts, points), return_inverse=True)
+        low, high = (np.array([f(points[places == i], axis=0) for i in range(len(leaf))]) for f in (np.min, np.max))
+        held = np.bincount(places)
+        near = []
+        for q in rng.normal(size=(60, 3)):
+            reach = np.sort(((points - q) ** 2).sum(1))[4]
+            near.append(held[neighbors._box_distances(q[None], low, high)[0] <= reach].sum())
+        searched.append(np.mean(near))
+    assert held.max() <= 64 and searched[1] < 1.5 * searched[0]
+
+
 def test_permutation_pairs_are_permutations(spark):
     df = spark.createDataFrame([(i, i % 7, float(i)) for i in range(500)], "player_id long, season int, v double")
     me, partner = TU.pair_rows(df, ["player_id", "season"], repeats=3)

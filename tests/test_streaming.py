@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courtside.operators import games as G
 from courtside.operators import teams as T
 from courtside.sources.tables import read_table
+from courtside.sources.sinks import read_published
 from courtside.streaming import ingest as S
 
 from tests.compare import rows_of, same_rows
@@ -50,7 +51,7 @@ def test_player_stream_matches_batch_across_restart(spark, odd_dir):
     # A restart with nothing new changes nothing.
     S.run_player_games(spark, landing, f"{out}/curated", f"{out}/quarantine", f"{out}/ckpt", max_files=2)
 
-    got = spark.read.parquet(f"{out}/curated")
+    got = read_published(spark, f"{out}/curated")
     want = G.ingest_player_games(read_table(spark, odd_dir, "player_box"))
     cols = [c for c in want.columns]
     assert same_rows(rows_of(got.select(*cols)), rows_of(want.select(*cols)))
@@ -60,7 +61,7 @@ def test_player_stream_matches_batch_across_restart(spark, odd_dir):
     want_v = want.select("player_id", "game_id").join(versions, ["player_id", "game_id"])
     assert same_rows(rows_of(got.select("player_id", "game_id", "version_count")), rows_of(want_v))
     want_bad = G.quarantined_player_games(read_table(spark, odd_dir, "player_box")).count()
-    got_bad = spark.read.parquet(f"{out}/quarantine").count() if os.path.exists(f"{out}/quarantine") else 0
+    got_bad = read_published(spark, f"{out}/quarantine").count()
     assert got_bad == want_bad
 
 
@@ -74,7 +75,7 @@ def test_standings_stream_counts_copies_once(spark, odd_dir):
     land(raw.filter(pc.equal(pc.bit_wise_and(pc.cast(raw["team_id"], "int64"), 1), 1)), landing, "team_box-copies", 2, None)
     out = os.path.join(work, "out")
     S.run_team_standings(spark, landing, f"{out}/standings", f"{out}/ckpt", max_files=1)
-    got = spark.read.parquet(f"{out}/standings").select("team_id", F.col("season").cast("int"), "games", "wins", "losses")
+    got = read_published(spark, f"{out}/standings").select("team_id", F.col("season").cast("int"), "games", "wins", "losses")
     rec = T.team_records(G.clean_team_games(read_table(spark, odd_dir, "team_box")))
     want = rec.select(
         "team_id", F.col("season").cast("int"), "games", "wins", (F.col("decided") - F.col("wins")).alias("losses")
@@ -88,8 +89,8 @@ def test_a_season_that_loses_its_last_row_is_cleared(spark, tmp_root):
     keys = ["player_id", "game_id"]
 
     def put(changed, rows):
-        S.replace_keys(spark, path, spark.createDataFrame(changed, schema), spark.createDataFrame(rows, schema), keys, "season")
-        return rows_of(spark.read.parquet(path).select(*keys, "season", "pts"))
+        S.replace_keys(spark, path, spark.createDataFrame(changed, schema), spark.createDataFrame(rows, schema), keys)
+        return rows_of(read_published(spark, path).select(*keys, "season", "pts"))
 
     first = [(1, 1, 2000, 5), (2, 1, 2001, 7), (3, 1, None, 9)]
     assert put(first, first) == first
