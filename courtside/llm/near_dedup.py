@@ -56,7 +56,7 @@ SKETCHES = 16
 TUPLE = 3
 PIVOTS = 4
 #: Counters over which the shingles are dealt to tell rare ones from common ones.
-COUNTERS = 1 << 22
+COUNTERS = 1 << 18
 
 _ODD = np.random.default_rng(5).integers(1, 1 << 63, (2, 64), np.uint64) | np.uint64(1)
 
