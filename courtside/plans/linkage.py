@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.functions import columns as C
+from courtside.operators import games as G
 from courtside.operators import linkage as L
 from courtside.operators import players as P
 from courtside.operators import rating as R
 from courtside.plans import players as PP
-from courtside.session import materialize
+from courtside.session import materialize, scratch_path
+from courtside.sources.sinks import publish
 from courtside.sources.tables import read_table
 
 
@@ -33,6 +36,33 @@ def external_metrics(spark: SparkSession, root: str) -> DataFrame:
     return L.first_link_per_player_season(linked(spark, root))
 
 
+def link_check(spark: SparkSession, root: str) -> DataFrame:
+    """How many linked outside rows the box scores confirm, by season and matching method.
+
+    A row is confirmed if its player has a clean game for the row's team in that season.
+    Else a namesake may have one. The rows not confirmed are published for review.
+    """
+    team = F.trim("Tm").alias("team")
+    teams = L.extract_stat_table(read_table(spark, root, "stat_pages"), ("Player", "Tm")).select("page_id", "row_pos", team)
+    rows = materialize(linked(spark, root).where("player_id IS NOT NULL").select(*L.LINK_COLUMNS).join(teams, ["page_id", "row_pos"], "left"))
+    raw = read_table(spark, root, "player_box").where(C.is_regular("season_id"))
+    games = G.latest_version(raw.select("player_id", "game_id", "season_id", "team_abbreviation", "player_name", "ingested_at"), ["player_id", "game_id"])
+    seen = materialize(games.select("player_id", C.season_from_id("season_id").alias("season"), "team_abbreviation", F.trim("player_name").alias("name")).distinct())
+    played = seen.select("player_id", "season", F.explode(F.array("team_abbreviation", F.lit("TOT"))).alias("team")).distinct()
+    names = seen.where("name IS NOT NULL").select("player_id", "name").distinct().select("player_id", C.normalize_name("name").alias("norm")).where("norm <> ''").distinct()
+    sure = rows.join(played, ["player_id", "season", "team"], "left_semi").select("page_id", "row_pos", F.lit("confirmed").alias("verdict"))
+    open_rows = rows.join(sure, ["page_id", "row_pos"], "left_anti").select("page_id", "row_pos", "player_id", "season", "team")
+    others = open_rows.join(names, "player_id").join(names.withColumnRenamed("player_id", "other"), "norm").where("other <> player_id")
+    fits = played.withColumnRenamed("player_id", "other")
+    sake = others.join(fits, ["other", "season", "team"], "left_semi").select("page_id", "row_pos", F.lit("namesake").alias("verdict")).distinct()
+    judged = rows.join(sure.union(sake), ["page_id", "row_pos"], "left").withColumn("verdict", F.coalesce("verdict", F.lit("unexplained")))
+    judged = materialize(judged)
+    publish(judged.where("verdict <> 'confirmed'"), scratch_path(spark, "links-to-review"))
+    counts = [F.count_if(F.col("verdict") == v).alias(v) for v in ("confirmed", "namesake", "unexplained")]
+    out = judged.groupBy("season", "match_method").agg(F.count(F.lit(1)).alias("linked"), *counts)
+    return out.withColumn("confirmed_share", F.col("confirmed") / F.col("linked"))
+
+
 def external_validation(spark: SparkSession, root: str, goal: float = 0.7) -> DataFrame:
     """Pearson r of the rating with outside win shares and VORP."""
     both = PP.ratings(spark, root).join(external_metrics(spark, root), ["player_id", "season"])
