@@ -92,19 +92,24 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL, max_ch
     return LookModel.fit(look(sample["text"].tolist()), good.astype(float))
 
 
-def _shrunk(groups: DataFrame, prior: Column) -> DataFrame:
-    """Add ``share``: the group's share of good documents, drawn toward ``prior``.
+def _with_strength(groups: DataFrame, prior: Column) -> DataFrame:
+    """Add ``strength``: for how many documents a prior counts in the group's share of good ones.
 
     ``groups`` has the number of documents ``n`` and the sums of their
-    probability, ``good``. The strength of the prior in documents follows from
-    the variance between groups beyond what chance gives.
+    probability, ``good``. The strength follows from the variance between groups beyond what chance gives.
     """
     own = F.col("good") / F.col("n")
     chance = prior * (1 - prior)
     spread = F.sum(F.col("n") * (own - prior) * (own - prior)) - F.sum(chance)
     beyond, mean = groups.agg((spread / F.sum("n")).alias("beyond"), (F.sum(F.col("n") * chance) / F.sum("n")).alias("chance")).first()
     strength = max(1.0, min(1e6, (mean or 0.25) / max(beyond or 0.0, 1e-9)))
-    return groups.withColumn("share", (F.col("good") + strength * prior) / (F.col("n") + strength))
+    return groups.withColumn("strength", F.lit(strength))
+
+
+def _share_of_others(group: str, own: Column, prior: Column) -> Column:
+    """The share of good documents among the others of a group, drawn toward ``prior``."""
+    n, good, strength = (F.col(f"{group}.{x}") for x in ("n", "good", "strength"))
+    return (F.greatest(good - own, F.lit(0.0)) + strength * prior) / (n - 1 + strength)
 
 
 def score_documents(docs: DataFrame, model: LookModel, host: Column, path: Column) -> DataFrame:
@@ -126,13 +131,19 @@ def score_documents(docs: DataFrame, model: LookModel, host: Column, path: Colum
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     overall = hosts.agg(F.sum("good") / F.sum("n")).first()[0]
     overall = min(max(0.5 if overall is None else overall, 1e-6), 1 - 1e-6)
-    hosts = _shrunk(hosts, F.lit(overall)).select("host", F.col("share").alias("host_share"))
-    paths = _shrunk(paths.join(hosts, "host"), F.col("host_share")).select("host", "path", "host_share", F.col("share").alias("path_share"))
+    group = F.struct("n", "good", "strength")
+    hosts = _with_strength(hosts, F.lit(overall)).select("host", group.alias("of_host"))
+    whole = (F.col("of_host.good") + F.col("of_host.strength") * overall) / (F.col("of_host.n") + F.col("of_host.strength"))
+    paths = _with_strength(paths.join(hosts, "host"), whole).select("host", "path", "of_host", group.alias("of_path"))
+    # A document's own look already counts in its score, so its site speaks only through the other documents.
+    host_share = _share_of_others("of_host", chance(F.col("own")), F.lit(overall))
+    path_share = _share_of_others("of_path", chance(F.col("own")), F.col("host_share"))
 
     def log_odds(p):
         return F.log(p / (1 - p))
 
     score = chance(F.col("own") + log_odds(F.col("path_share")) - F.lit(float(np.log(overall / (1 - overall)))))
-    return rows.join(paths, ["host", "path"]).select(
+    judged = rows.join(paths, ["host", "path"]).withColumn("host_share", host_share).withColumn("path_share", path_share)
+    return judged.select(
         "doc_id", score.alias("score"), chance(F.col("own")).alias("own_score"), "host_share", "path_share", (score >= THRESHOLD).alias("kept")
     )
