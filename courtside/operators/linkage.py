@@ -6,11 +6,10 @@ of each page, its lower header row, and one row per body ``<tr>``. Names are
 then linked to player ids by exact, fuzzy and manual-alias matching on the
 normalised name key.
 
-The fuzzy step is a similarity join. A score of at least 90 bounds the edit
-distance by a ninth of the name length, so any match shares one of the
-rarest ``2k + 1`` character bigrams of both names (prefix filtering with a
-global rarity order). Pairs are generated only through those prefix bigrams
-and verified with ``levenshtein``; no name is compared with every candidate.
+The fuzzy step is an edit-distance join by pieces. A score of at least 90 bounds the
+edits by a tenth of the longer name, so one of a few pieces of the candidate stands
+unchanged in the other name, close to its place. Pairs come from an equi-join on such
+pieces, each several letters long, and are verified with ``levenshtein``.
 """
 
 from __future__ import annotations
@@ -96,22 +95,36 @@ def _sorted_words(c: F.Column) -> F.Column:
     return F.array_join(F.array_sort(F.split(c, " ")), " ")
 
 
-def _prefix_grams(df: DataFrame, key: str, text: str, q: int = 2) -> DataFrame:
-    """(key, gram) for the rarest ``q * k + 1`` bigrams of each text, k = len // 9.
+def _edits(length: F.Column, cutoff: float) -> F.Column:
+    """The most edits between a text of this length and one that scores ``cutoff`` with it."""
+    longest = F.floor(length * 100 / cutoff + 1e-9)
+    return F.floor(longest * (100 - cutoff) / 100 + 1e-9).cast("int")
 
-    Grams are numbered by occurrence so repeated bigrams stay distinct.
-    Rarity is a global count over both sides (joined in by the caller).
+
+def _piece_bounds(df: DataFrame, length: str, cutoff: float) -> DataFrame:
+    """One row for each piece ``_i`` of a text of ``length``, which is cut into one more piece than it can have edits."""
+    cut = df.withColumn("_k", _edits(F.col(length), cutoff)).withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_k"))))
+    at = lambda i: F.floor(i * F.col(length) / (F.col("_k") + 1)).cast("int")
+    return cut.withColumn("_from", at(F.col("_i"))).withColumn("_size", at(F.col("_i") + 1) - F.col("_from"))
+
+
+def _piece_pairs(queries: DataFrame, candidates: DataFrame, cutoff: float) -> DataFrame:
+    """``qnorm, cnorm`` of all texts that share a piece where few enough edits would leave it.
+
+    With at most ``k`` edits, one of ``k + 1`` pieces of the candidate stands unchanged in
+    the query, moved by at most ``k``. ``queries`` has ``qnorm, qt``, ``candidates`` ``cnorm, ct``.
     """
-    n = F.length(text)
-    pos = F.sequence(F.lit(1), F.greatest(n - q + 1, F.lit(1)))
-    grams = df.select(key, F.col(text).alias("_t"), F.explode(pos).alias("_p")).select(
-        key, "_t", "_p", F.substring("_t", F.col("_p"), q).alias("_g")
-    )
-    occ = Window.partitionBy(key, "_t", "_g").orderBy("_p")
-    return grams.withColumn("gram", F.concat_ws("#", "_g", F.row_number().over(occ).cast("string"))).select(key, "_t", "gram")
+    held = _piece_bounds(candidates.withColumn("_l", F.length("ct")), "_l", cutoff)
+    held = held.select("cnorm", "_l", "_i", F.substring("ct", F.col("_from") + 1, F.col("_size")).alias("_piece"))
+    n, k = F.length("qt"), _edits(F.length("qt"), cutoff) + 1
+    lengths = F.explode(F.sequence(F.greatest(n - k, F.lit(1)), n + k))
+    asked = _piece_bounds(queries.withColumn("_l", lengths), "_l", cutoff).where(F.abs(n - F.col("_l")) <= F.col("_k"))
+    asked = asked.withColumn("_moved", F.explode(F.sequence(-F.col("_k"), F.col("_k")))).withColumn("_at", F.col("_from") + F.col("_moved")).where((F.col("_at") >= 0) & (F.col("_at") + F.col("_size") <= n))
+    asked = asked.select("qnorm", "_l", "_i", F.substring("qt", F.col("_at") + 1, F.col("_size")).alias("_piece")).distinct()
+    return asked.join(held, ["_l", "_i", "_piece"]).select("qnorm", "cnorm")
 
 
-def fuzzy_match(queries: DataFrame, candidates: DataFrame, cutoff: float = 90.0, q: int = 2) -> DataFrame:
+def fuzzy_match(queries: DataFrame, candidates: DataFrame, cutoff: float = 90.0) -> DataFrame:
     """Best candidate per query name with score >= ``cutoff``; ties to the lowest id.
 
     score = 100 (1 - levenshtein / longer length), the better of the plain
@@ -120,22 +133,9 @@ def fuzzy_match(queries: DataFrame, candidates: DataFrame, cutoff: float = 90.0,
     """
     qn = queries.select("norm").where(F.col("norm") != "").distinct()
     forms = []
-    for tag, fn in (("plain", lambda c: c), ("sorted", _sorted_words)):
+    for fn in (lambda c: c, _sorted_words):
         qf = qn.select(F.col("norm").alias("qnorm"), fn(F.col("norm")).alias("qt"))
-        cf = candidates.select(F.col("norm").alias("cnorm"), "player_id", fn(F.col("norm")).alias("ct"))
-        qg = _prefix_grams(qf, "qnorm", "qt", q).withColumn("_side", F.lit("q"))
-        cg = _prefix_grams(cf.select("cnorm", "ct"), "cnorm", "ct", q).withColumn("_side", F.lit("c"))
-        allg = qg.select("gram").unionByName(cg.select("gram"))
-        freq = allg.groupBy("gram").agg(F.count(F.lit(1)).alias("_f"))
-
-        def prefix(g, key):
-            ranked = g.join(freq, "gram")
-            w = Window.partitionBy(key).orderBy("_f", "gram")
-            k = F.floor(F.length("_t") / 9)
-            return ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.lit(q) * k + 1).select(key, "gram")
-
-        pairs = prefix(qg, "qnorm").join(prefix(cg, "cnorm"), "gram").select("qnorm", "cnorm").distinct()
-        forms.append(pairs)
+        forms.append(_piece_pairs(qf, candidates.select(F.col("norm").alias("cnorm"), fn(F.col("norm")).alias("ct")), cutoff))
     pairs = forms[0].unionByName(forms[1]).distinct()
     cands = candidates.select(F.col("norm").alias("cnorm"), "player_id")
     scored = pairs.join(cands, "cnorm")

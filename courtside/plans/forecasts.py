@@ -29,6 +29,8 @@ from courtside.sources.tables import read_table
 # A forecast is good enough when it errs by at most this much and explains at least this share.
 GOAL_RMSE, GOAL_R2 = 10.0, 0.6
 # Ratios of single games whose means are part of a team's profile.
+# Scores of a team profile, from its other means.
+PROFILE_SCORES = {"off_score": ["pts", "ast", "fg3m", "oreb"], "def_score": ["reb", "stl", "blk", "-tov"]}
 GAME_RATIOS = {"ast_tov": ("ast", "tov"), "oreb_share": ("oreb", "reb"), "fg3_rate": ("fg3a", "fga")}
 
 
@@ -152,7 +154,18 @@ def win_model_backtest(spark: SparkSession, root: str) -> DataFrame:
     means = sorted({k.split("_", 1)[1] for _, w in models.values() for k in w})
     teams = PT.clean_teams(spark, root)
     lines = teams.withColumns({k: F.col(a) / (F.col(b) + F.lit(T.EPS)) for k, (a, b) in GAME_RATIOS.items()})
-    lines = S.prefix_means(lines.select("team_id", "season", "game_date", "game_id", "is_home", *means), "team_id", "season", ["game_date", "game_id"], {f"{m}_before": m for m in means})
+    parts = {p.removeprefix("-") for m in means for p in PROFILE_SCORES.get(m, [m])} - {"games"}
+    if relative := parts & {"off_z", "def_z"}:
+        raise ValueError(f"{sorted(relative)} compare teams at one time and aren't known game by game")
+    lines = S.prefix_means(lines.select("team_id", "season", "game_date", "game_id", "is_home", *sorted(parts)), "team_id", "season", ["game_date", "game_id"], {f"{m}_before": m for m in parts})
+    for score in PROFILE_SCORES.keys() & set(means):
+        lines = lines.withColumn(f"{score}_before", sum((F.col(f"{p}_before") if p[0] != "-" else -F.col(f"{p[1:]}_before") for p in PROFILE_SCORES[score]), F.lit(0.0)))
+    if "games" in means:
+        # Games of earlier seasons come from a table of one row per team and season.
+        earlier = F.coalesce(F.sum("n").over(Window.partitionBy("team_id").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        seasons = teams.groupBy("team_id", "season").agg(F.count(F.lit(1)).alias("n")).select("team_id", "season", earlier.alias("earlier"))
+        place = F.row_number().over(Window.partitionBy("team_id", "season").orderBy("game_date", "game_id"))
+        lines = lines.withColumn("place", place).join(seasons, ["team_id", "season"]).withColumn("games_before", F.expr("earlier + place - 1"))
 
     def side(weights: dict[str, float], name: str) -> Column:
         return linear(0.0, {k.removeprefix(f"{name}_"): w for k, w in weights.items() if k.startswith(f"{name}_")}, lambda c: F.col(f"{c}_before"))

@@ -66,12 +66,21 @@ def test_rating_backtest_agrees_with_each_forecast_alone(spark, small_dir, rated
         assert got.loc[name]["rmse"].sort_index().tolist() == pytest.approx(want.sort_index().tolist())
 
 
-def test_win_backtest_uses_only_earlier_games(spark, small_dir):
+def test_win_backtest_uses_only_earlier_games(spark, small_dir, tmp_path):
+    """The stated models, and one made up here of values that a team profile derives or counts."""
+    stated = pd.read_parquet(f"{small_dir}/win_models.parquet")
+    own = pd.DataFrame({"model": "scores", "term": ["home_off_score", "away_def_score", "home_games", "away_games"], "weight": [0.02, -0.05, 0.01, -0.01]})
+    pd.concat([stated, own]).to_parquet(tmp_path / "win_models.parquet")
+    (tmp_path / "team_box.parquet").symlink_to(f"{small_dir}/team_box.parquet")
+    small_dir = str(tmp_path)
     teams = PT.clean_teams(spark, small_dir)
     lines = teams.toPandas().sort_values(["team_id", "game_date", "game_id"])
     lines["fg3_rate"] = lines["fg3a"] / (lines["fga"] + T.EPS)
     stats = ["pts", "reb", "ast", "stl", "blk", "tov", "fg3m", "oreb", "plus_minus", "fg3_rate"]
     before = lines.groupby("team_id")[stats].transform(lambda x: x.expanding().mean().shift())
+    before["off_score"] = before[["pts", "ast", "fg3m", "oreb"]].sum(axis=1, skipna=False)
+    before["def_score"] = before[["reb", "stl", "blk"]].sum(axis=1, skipna=False) - before["tov"]
+    before["games"] = lines.groupby("team_id").cumcount()
     profile = {k: r for k, r in zip(zip(lines["game_id"], lines["team_id"], strict=True), before.to_dict("records"), strict=True)}
     models = pd.read_parquet(f"{small_dir}/win_models.parquet").drop_duplicates()
     games, rows = T.matchup_set(teams).select("game_id", "season", "home_id", "away_id", "home_win").collect(), []

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from courtside.functions import columns as C
 from courtside.operators import frames as FR
+from courtside.operators import linkage
 from courtside.operators import teams as T
 from courtside.plans import serving as SV
 from courtside.sources import sinks as K
@@ -95,3 +97,36 @@ def test_projection_trajectory_and_player_comparison(spark):
     assert tr == [(1, h, 2021 + h, 60.0 + h) for h in range(1, 6)]
     cmp = sorted(tuple(r) for r in SV.compare_players(m, 1, 2).collect())
     assert cmp == [(2020, 1, "player", 50.0), (2021, 1, "player", 60.0), (2021, 2, "peer", 70.0)]
+
+
+def test_fuzzy_names_match_a_brute_force(spark):
+    """Made-up names with up to three edits or with their words turned round."""
+    rng = random.Random(4)
+    words = ["marvin", "delacroix", "jo", "van", "oosterhuis", "li", "abernathy", "stone"]
+    known = sorted({" ".join(rng.sample(words, rng.randint(1, 3))) for _ in range(60)})
+    asked = []
+    for name in known * 3:
+        letters = list(name)
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(letters))
+            letters[at : at + rng.randint(0, 1)] = rng.choice(["x", "", "ab"])
+        asked.append(" ".join(rng.sample(w := "".join(letters).split(), len(w))))
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    def score(a, b):
+        return max(1 - distance(x, y) / max(len(x), len(y)) for x, y in ((a, b), (" ".join(sorted(a.split())), " ".join(sorted(b.split())))))
+
+    want = {}
+    for a in filter(None, asked):
+        best = max((round(score(a, b), 9), -i) for i, b in enumerate(known))
+        if best[0] >= 0.9:
+            want[a] = -best[1]
+    found = linkage.fuzzy_match(spark.createDataFrame([(a,) for a in asked], "norm string"), spark.createDataFrame(list(enumerate(known)), "player_id long, norm string"))
+    assert len(want) > 40 and {r.norm: r.player_id for r in found.collect()} == want
