@@ -82,14 +82,41 @@ class ImputeScale:
         return spark.createDataFrame(rows, "feature string, fill double, mean double, sd double")
 
 
+#: Values around a median that are looked at one by one.
+BRACKET = 100_000
+
+
+def _narrowed(df: DataFrame, bounds: dict[str, tuple[int, float, float]], accuracy: int) -> dict[str, tuple[int, float, float]]:
+    """Brackets ``(n, low, high)`` around the middle of each column, narrowed until each holds few values or a single one."""
+    wide = {f for f, (_, lo, hi) in bounds.items() if lo < hi}
+    while wide:
+        x = {f: F.col(f).cast("double") for f in wide}
+        inside = {f: F.when(x[f].between(bounds[f][1], bounds[f][2]), x[f]) for f in wide}
+        held = df.agg(*[c for f in wide for c in (F.count(inside[f]).alias(f"_i_{f}"), F.count_if(x[f] < bounds[f][1]).alias(f"_u_{f}"))]).first()
+        wide = {f for f in wide if held[f"_i_{f}"] > BRACKET}
+        if not wide:
+            break
+        asked = {}
+        for f in wide:
+            n, own, under = bounds[f][0], held[f"_i_{f}"], held[f"_u_{f}"]
+            asked[f] = [min(max(((k - under) / own) + side * 3.0 / accuracy, 0.0), 1.0) for k, side in (((n - 1) // 2, -1), (n // 2 + 1, 1))]
+        found = df.agg(*[F.percentile_approx(inside[f], asked[f], accuracy).alias(f) for f in wide]).first()
+        new = {f: (bounds[f][0], *found[f]) for f in wide}
+        wide = {f for f in wide if new[f] != bounds[f] and new[f][1] < new[f][2]}
+        bounds = bounds | new
+    return bounds
+
+
 def exact_medians(df: DataFrame, features: list[str], accuracy: int = 10000) -> dict[str, float | None]:
     """Exact interpolated median of each column, without gathering a column in one task.
 
     Pass 1 finds, per column, approximate quantiles just below and above
     the middle; their rank error is bounded by ``n / accuracy``, so the two
-    middle values lie between them or are the nearest values outside. Pass 2 counts the values under the lower
-    bound and the distinct values (with counts) inside the bracket, a small
-    share of the data. Walking those counts gives the exact middle values.
+    middle values lie between them or are the nearest values outside. While a
+    bracket holds more than ``BRACKET`` values, it is narrowed by quantiles of
+    what it holds. Pass 2 then collects the distinct values (with counts) inside,
+    so what reaches the driver doesn't grow with the table. Walking those counts
+    gives the exact middle values.
     """
     eps = 3.0 / accuracy
     lo_p, hi_p = max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)
@@ -106,6 +133,7 @@ def exact_medians(df: DataFrame, features: list[str], accuracy: int = 10000) ->
     out: dict[str, float | None] = {f: None for f in features}
     if not bounds:
         return out
+    bounds = _narrowed(df, bounds, accuracy)
     below = [F.count(F.when(F.col(f).cast("double") < F.lit(lo), 1)).alias(f"_u_{f}") for f, (_, lo, _) in bounds.items()]
     # The first value above a bracket can hold the upper middle rank when columns are short.
     below += [F.min(F.when(F.col(f).cast("double") > F.lit(hi), F.col(f).cast("double"))).alias(f"_a_{f}") for f, (_, _, hi) in bounds.items()]

@@ -93,12 +93,18 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     )
 
 
+#: Bandwidths within which a value adds to a density.
+REACH = 9.0
+
+
 def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid, Scott bandwidth ``s n^(-1/5)``.
 
     Values are first reduced to (value, count); each distinct value then
-    adds its kernel to every grid point, and the per-point sums are combined
-    map-side, so only ``points`` partial sums per task are shuffled.
+    adds its kernel to the grid points within ``REACH`` bandwidths, beyond which
+    it is below 1e-17 of its height. Bandwidths shrink as values grow in number.
+    The per-point sums are combined map-side, so only ``points`` partial sums
+    per task are shuffled.
     """
     x = F.col(column).cast("double")
     vals = df.select(x.alias("v")).where(F.col("v").isNotNull())
@@ -109,7 +115,10 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     step = F.when(F.lit(points) > 1, (F.col("b") - F.col("a")) / F.lit(max(points - 1, 1))).otherwise(F.lit(0.0))
     stats = stats.withColumn("step", step)
     distinct = vals.groupBy("v").agg(F.count(F.lit(1)).alias("k"))
-    j = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")
+    near = lambda edge: F.coalesce(F.try_divide(F.col("v") + edge * F.col("h") - F.col("a"), F.col("step")), F.lit(0.0))
+    last = F.lit(points - 1)
+    first, final = F.floor(near(F.lit(-REACH))), F.ceil(near(F.lit(REACH)))
+    j = F.explode(F.sequence(F.greatest(first, F.lit(0)).cast("int"), F.greatest(F.least(final, last), F.lit(0)).cast("int"))).alias("j")
     spread = attach_scalar(distinct, stats).select("v", "k", "n", "h", "a", "step", j)
     gx = F.col("a") + F.col("j") * F.col("step")
     u = (gx - F.col("v")) / F.col("h")

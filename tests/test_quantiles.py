@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from courtside.ml import prep
 from courtside.ml.prep import exact_medians
 from courtside.operators.stats import exact_quantiles
 
@@ -31,3 +32,13 @@ def test_exact_quantiles_match_numpy(spark, n):
 def test_all_null_column_has_no_median(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     assert exact_medians(df, ["x"]) == {"x": None}
+
+
+def test_medians_stay_exact_when_brackets_are_narrowed(spark, monkeypatch):
+    monkeypatch.setattr(prep, "BRACKET", 3)
+    rng = np.random.default_rng(7)
+    x = np.stack([rng.normal(size=4000), rng.integers(0, 5, 4000), np.repeat([1.0, 9.0], 2000)], axis=1)
+    table = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double")
+    for accuracy in (50, 10_000):
+        got = prep.exact_medians(table, ["a", "b", "c"], accuracy)
+        assert list(got.values()) == pytest.approx(np.median(x, axis=0).tolist())
