@@ -9,7 +9,7 @@ import pytest
 
 from courtside.ml import prep
 from courtside.ml.prep import exact_medians
-from courtside.operators.stats import exact_quantiles
+from courtside.operators.stats import approx_quantiles, exact_quantiles
 
 PROBS = [0.1, 0.25, 0.5, 0.75, 0.9]
 
@@ -42,3 +42,10 @@ def test_medians_stay_exact_when_brackets_are_narrowed(spark, monkeypatch):
     for accuracy in (50, 10_000):
         got = prep.exact_medians(table, ["a", "b", "c"], accuracy)
         assert list(got.values()) == pytest.approx(np.median(x, axis=0).tolist())
+
+
+def test_approximate_deciles_are_close_in_rank(spark):
+    x = np.random.default_rng(8).permutation(5000)
+    table = spark.createDataFrame([(2000 + int(v) % 2, int(v)) for v in x], "season int, pts long")
+    got = approx_quantiles(table, ["pts"]).collect()
+    assert len(got) == 18 and all(abs(r.value - 500 * r.decile) <= 4 for r in got)
