@@ -1,39 +1,33 @@
 """Log-probability of documents under prediction by partial matching.
 
-A word is predicted from the longest context that knows it, and each context
-that doesn't know it charges an escape:
-
-1. the document so far. After t words, a word used d times has d / (t + MEMORY)
-   of the probability and all else shares the escape MEMORY / (t + MEMORY).
-   Common words get both, as they are likely in any document.
-2. the word before, if both are frequent. A pair seen n times gets n / (N + q),
-   for a first word used N times that has q such followers. Other words share
-   the rest by their chance at the next step, where the followers are excluded.
-3. the words learnt from the corpus, N in total and V different: a word used
-   c times gets c / (N + V), and V / (N + V) is the escape.
-4. a trie of byte contexts up to ``ORDER`` bytes long, which spells the word.
-   A known word never gets here again, so the trie counts each word once. The
-   known words are excluded, and the rest is scaled up to fill the escape.
-
-Contexts of the trie start at the space before a word at the earliest, so a
-word costs the same wherever it stands and is priced once, however long the
-corpus is.
-
-A byte seen n times in a context with N bytes of q kinds gets n / (N + q).
-Others share the escape q / (N + q): they are looked up one byte of context
-shorter, where the kinds already seen are excluded and the rest scaled up to
-fill the escape. Below the empty context all bytes are equally likely.
-
-A node stays in the trie if it holds at least one ``NODES``-th of all bytes,
-so each order has at most ``NODES`` nodes and the trie can be broadcast. Words
-with at least one ``FREQUENT``-th of all words are broadcast likewise, and so
-are their pairs with at least one ``PAIRS``-th; the other words are joined by
-their 64-bit hash.
-
-Defined cases: a null text is an empty text and costs its end only; repeated
-rows are scored separately; the memory of a document restarts in texts beyond
-``text_arrays.LIMIT`` characters; an empty table gives an empty result; if nothing
-is learnt, all bytes are equally likely.
+A trie of byte contexts learns running text and predicts each byte from the
+``ORDER`` bytes before it, across words. A text is read as its words in lower
+case (A-Z), a space after each, and ``END``.
+
+In a context whose learnt bytes count N in total and are of q kinds, a byte
+counted n times gets (n - D) / N of the probability, D being ``DISCOUNT``. The
+others share the escape q D / N: they are looked up one byte of context shorter,
+where the kinds already seen are excluded and the rest scaled up to fill the
+escape. Below the empty context all bytes are equally likely. The longest
+contexts count how often a byte was learnt, each shorter one in how many
+contexts one byte longer it was, as those answer for the repeats.
+
+A document also learns from itself. For each (order, weight) of ``MEMORY`` in turn,
+a byte that came d times after the same ``order`` bytes, which came t times, gets
+(d + weight p) / (t + weight), p being its probability so far.
+
+A byte with its context fits one 64-bit number, a node. Spark counts the
+distinct nodes and prices each of them, order by order, by joins in which a node
+meets at most 256 others. Documents add up the prices of their nodes: the
+``CACHED`` most used ones are broadcast, the others are joined. Both give the
+same price, so scores don't depend on what is broadcast, and no node is dropped.
+Words are counted and looked up in the same way, by a 63-bit hash.
+
+Defined cases: a null text is an empty text and has only its end; repeated rows
+are scored separately; texts of any length are scored whole; an empty table
+gives an empty result; if nothing is learnt, the trie holds all bytes equally
+likely. What a document learns from itself is forgotten every
+``text_arrays.LIMIT`` bytes or so, always at the same places of a text.
 """
 
 from __future__ import annotations
@@ -44,53 +38,103 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm import text_arrays as T
-from courtside.llm.exact_dedup import normalised
 from courtside.session import materialize
 
 ORDER = 6
-NODES = 1 << 18
-FREQUENT = 1 << 18
-PAIRS = 1 << 20
-MEMORY = 1000.0
-END = "\n"
+DISCOUNT = 0.3
+MEMORY = ((3, 50.0), (6, 10.0))
+CACHED = 1 << 20
+END = b"\n"
+_WORD = np.uint64(1 << 63)
+
+
+def _pieces(text: str | None) -> Iterator[bytes]:
+    """The text's bytes in parts of about ``text_arrays.LIMIT``, cut after words, each behind the ``ORDER`` bytes before it."""
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    data = END * ORDER + b" ".join([*words, END])
+    at = ORDER
+    while len(data) - at > T.LIMIT:
+        cut = data.rfind(b" ", at, at + T.LIMIT) + 1 or data.find(b" ", at + T.LIMIT) + 1
+        if not cut:
+            break
+        yield data[at - ORDER : cut]
+        at = cut
+    yield data[at - ORDER :]
 
 
-def word_counts(docs: DataFrame, learns: Column) -> DataFrame:
-    """``word, uses, learnt``: how often each word occurs, and how often where ``learns`` holds.
-
-    Words are in lower case (A-Z); each text has one ``END``.
-    """
-    found = F.array_append(F.split(normalised(docs["text"]), r"[\x20\x09-\x0D]+"), F.lit(END))
-    rows = docs.select(learns.cast("int").alias("learns"), F.explode(found).alias("word")).where("word != ''")
-    return rows.groupBy("word").agg(F.count("*").alias("uses"), F.sum("learns").alias("learnt"))
-
-
-def _bytes_of(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the longest contexts with their byte, the context lengths, and the word of each byte.
-
-    A word is its bytes and a space; ``END`` stands alone.
-    """
-    raw = np.frombuffer((" " + " ".join(words) + " ").encode("utf-8", "surrogatepass"), np.uint8)
-    space = np.flatnonzero(raw == 32)
-    at = np.arange(1, len(raw))
-    word = np.repeat(np.arange(len(words)), np.diff(space))
-    depth = np.minimum(at - space[word], ORDER)
-    padded = np.concatenate([np.zeros(ORDER, np.uint8), raw])
-    key = np.zeros(len(at), np.uint64)
-    for back in range(ORDER, -1, -1):
-        first = ORDER + 1 - back
-        key = key << np.uint64(8) | padded[first : first + len(at)]
-    real = raw[at - 1] != 10
-    return key[real], depth[real], word[real]
+@dataclass
+class Keys:
+    """The nodes and words of some pieces, the piece of each, and the row of each piece."""
 
+    nodes: np.ndarray
+    node_pieces: np.ndarray
+    words: np.ndarray
+    word_pieces: np.ndarray
+    rows: np.ndarray
 
-def _node(key: np.ndarray, order: int) -> np.ndarray:
-    """A context of ``order`` bytes and its next byte, as one number."""
-    return key & np.uint64((1 << 8 * (order + 1)) - 1)
+    @classmethod
+    def of_pieces(cls, pieces: list[bytes], rows: list[int]) -> Keys:
+        raw = np.frombuffer(b"".join(pieces), np.uint8)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        first = np.cumsum(lengths) - lengths
+        piece = np.repeat(np.arange(len(pieces)), lengths)
+        own = np.ones(len(raw), bool)
+        own[(first[:, None] + np.arange(ORDER)).ravel()] = False
+        node = np.zeros(len(raw), np.uint64)
+        for back in range(ORDER, -1, -1):
+            node <<= np.uint64(8)
+            node[back:] |= raw[: len(raw) - back]
+        space = raw == 32
+        starts = np.flatnonzero(own[1:] & (space[:-1] | ~own[:-1])) + 1
+        stops = np.flatnonzero(own & (space | (raw == END[0])))
+        stops += ~space[stops]
+        return cls(node[own], piece[own], T.span_hashes(raw, starts, stops) | _WORD, piece[starts], np.asarray(rows))
+
+    def memory(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each node the numbers a and b that turn its price p into a + b p, by what its piece held before."""
+        own, rest = np.zeros(len(self.nodes)), np.ones(len(self.nodes))
+        piece = T.mix(self.node_pieces.astype(np.uint64) + np.uint64(1))
+        for order, weight in MEMORY:
+            node = self.nodes & np.uint64((1 << 8 * (order + 1)) - 1)
+            total = _times_before(T.mix(node >> np.uint64(8)) + piece) + weight
+            own = (_times_before(T.mix(node) + piece) + weight * own) / total
+            rest *= weight / total
+        return own, rest
+
+
+def _times_before(keys: np.ndarray) -> np.ndarray:
+    """How often each key came before."""
+    places = np.uint64(len(keys).bit_length())
+    ranked = np.sort(keys >> places << places | np.arange(len(keys), dtype=np.uint64))
+    order = (ranked & ((np.uint64(1) << places) - np.uint64(1))).astype(np.int64)
+    new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+    if (new != (np.diff(ranked >> places, prepend=~(ranked[:1] >> places)) != 0)).any():
+        # Different keys share their upper bits, so sort by whole keys.
+        order = np.argsort(keys, kind="stable")
+        new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+    first = np.flatnonzero(new)
+    times = np.empty(len(keys), np.int64)
+    times[order] = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
+    return times
+
+
+def read_keys(texts: list[str | None]) -> Iterator[Keys]:
+    """The nodes and words of the texts, about ``text_arrays.LIMIT`` bytes at a time."""
+    held, rows, size = [], [], 0
+    for row, text in enumerate(texts):
+        for piece in _pieces(text):
+            if held and size + len(piece) > T.LIMIT:
+                yield Keys.of_pieces(held, rows)
+                held, rows, size = [], [], 0
+            held.append(piece)
+            rows.append(row)
+            size += len(piece)
+    if held:
+        yield Keys.of_pieces(held, rows)
 
 
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,257 +144,180 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
-def _sums(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """``node, count`` summed over the task, or sooner when many nodes are held."""
+def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, uses, learnt`` summed over the task, or sooner when many keys are held."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     size = 0
-    for part in parts:
-        held.append(part)
-        size += len(part[0])
-        if size > 1 << 22:
-            held = [_sum_by_key(*map(np.concatenate, zip(*held, strict=True)))]
-            size = len(held[0][0])
-            if size > 1 << 21:
-                yield _node_batch(held.pop())
-                size = 0
+    for batch in batches:
+        learns = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        for found in read_keys(batch.column(0).to_pylist()):
+            taught = learns[found.rows]
+            for learnt in (False, True):
+                own = np.concatenate([found.nodes[taught[found.node_pieces] == learnt], found.words[taught[found.word_pieces] == learnt]])
+                keys, uses = np.unique(own, return_counts=True)
+                held.append((keys, np.stack([uses, uses * learnt], 1)))
+                size += len(keys)
+            if size > 1 << 22:
+                held = [_sum_by_key(*map(np.concatenate, zip(*held, strict=True)))]
+                size = len(held[0][0])
+                if size > 1 << 21:
+                    yield _counts_batch(*held.pop())
+                    size = 0
     if held:
-        yield _node_batch(_sum_by_key(*map(np.concatenate, zip(*held, strict=True))))
-
-
-def _count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``node, count`` of the words' bytes; the order stands above the 56th bit."""
-
-    def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            key, depth, _ = _bytes_of(batch.column(0).to_pylist())
-            for order in range(ORDER + 1):
-                in_reach = depth >= order
-                yield _sum_by_key(_node(key[in_reach], order) | np.uint64(order << 56), np.ones(in_reach.sum(), np.int64))
-
-    return _sums(parts())
-
-
-def _node_batch(counts: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(counts[0].astype(np.int64)), pa.array(counts[1].astype(np.int64))], names=["node", "count"])
-
-
-@dataclass
-class Trie:
-    """By order: nodes with their log10 probability, contexts with the log10 scale of what escapes from them."""
-
-    nodes: list[np.ndarray]
-    seen: list[np.ndarray]
-    contexts: list[np.ndarray]
-    escapes: list[np.ndarray]
-
-    @classmethod
-    def of_counts(cls, nodes: np.ndarray, counts: np.ndarray) -> Trie:
-        trie = cls([], [], [], [])
-        sort = np.argsort(nodes)
-        nodes, counts = nodes[sort], counts[sort]
-        for order in range(ORDER + 1):
-            own = nodes >> np.uint64(56) == order
-            keys, n = nodes[own] & np.uint64((1 << 56) - 1), counts[own].astype(float)
-            contexts, first, kinds = np.unique(keys >> np.uint64(8), return_index=True, return_counts=True)
-            total = np.add.reduceat(n, first) if len(n) else n
-            if order:
-                shorter = 10 ** trie.seen[-1][np.searchsorted(trie.nodes[-1], keys & np.uint64((1 << 8 * order) - 1))]
-            else:
-                shorter = np.full(len(n), 1 / 256)
-            excluded = np.add.reduceat(shorter, first) if len(n) else n
-            trie.nodes.append(keys)
-            trie.seen.append(np.log10(n / np.repeat(total + kinds, kinds)))
-            trie.contexts.append(contexts)
-            trie.escapes.append(np.log10(kinds / (total + kinds) / np.maximum(1 - excluded, 1e-6)))
-        return trie
-
-    def price(self, words: list[str]) -> np.ndarray:
-        """The log10 probability of each word."""
-        key, depth, word = _bytes_of(words)
-        found = np.zeros(len(key))
-        left = np.arange(len(key))
-        for order in range(ORDER, -1, -1):
-            ask = left[depth[left] >= order]
-            wait = left[depth[left] < order]
-            hit, value = _look_up(self.nodes[order], self.seen[order], _node(key[ask], order))
-            found[ask] += value
-            ask = ask[~hit]
-            found[ask] += _look_up(self.contexts[order], self.escapes[order], _node(key[ask], order) >> np.uint64(8))[1]
-            left = np.concatenate([ask, wait])
-        found[left] -= np.log10(256)
-        return np.bincount(word, found, len(words))
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys exist, and their values or 0."""
-    if not len(keys):
-        return np.zeros(len(asked), bool), np.zeros(len(asked))
-    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-    hit = keys[at] == asked
-    return hit, np.where(hit, values[at], 0.0)
-
-
-def _spelt(words: DataFrame, trie: Trie) -> DataFrame:
-    """The hash of each word with its counts and the log10 probability of its spelling."""
-    shared = words.sparkSession.sparkContext.broadcast(trie)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = batch.column(0).to_pylist()
-            hashes = np.concatenate([T.span_hashes(b.codes, b.starts, b.stops) for b in T.blocks(text)]) if text else np.zeros(0, np.uint64)
-            more = [pa.array(shared.value.price(text)), pa.array([w == END for w in text], pa.bool_())]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(1), batch.column(2), *more], names=["hash", "uses", "learnt", "spelling", "is_end"])
-
-    return words.select("word", "uses", "learnt").mapInArrow(run, "hash long, uses long, learnt long, spelling double, is_end boolean")
-
-
-def train(words: DataFrame) -> Trie:
-    """The trie of the learnt words, each counted once."""
-    nodes = words.where("learnt > 0").select("word").mapInArrow(_count_nodes, "node long, count long")
-    nodes = materialize(nodes.groupBy("node").agg(F.sum("count").alias("count")))
-    total = nodes.where(F.shiftright("node", 56) == 0).agg(F.sum("count")).first()[0] or 0
-    kept = nodes.where(F.col("count") * NODES >= total).toArrow()
-    return Trie.of_counts(kept["node"].to_numpy().astype(np.uint64), kept["count"].to_numpy())
-
-
-def _pairs(at: np.ndarray, of: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For words given by their place among ``size`` frequent ones (or -1) and their row: the place of the word before, and the number of the pair (or -1)."""
-    before = np.where(np.diff(of, prepend=-1) == 0, np.roll(at, 1), -1)
-    return before, np.where((before >= 0) & (at >= 0), before * size + at, -1)
-
-
-def _with_pairs(docs: DataFrame, frequent: dict[str, np.ndarray], tokens: int) -> dict[str, np.ndarray]:
-    """``frequent`` with the pairs of its words that are frequent in ``docs``, their chances, and the scale of what escapes from each first word."""
-    shared, size = docs.sparkSession.sparkContext.broadcast(frequent["hash"]), len(frequent["hash"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = T.HashTable(shared.value.view(np.uint64))
-
-        def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for batch in batches:
-                for block in T.blocks(batch.column(0).to_pylist()):
-                    starts, stops = T.words(block)
-                    at = table.find(T.span_hashes(T.lower_ascii(block.codes), starts, stops))
-                    pair = _pairs(at, T.rows_of(block, starts), size)[1]
-                    pair = pair[pair >= 0].astype(np.uint64)
-                    yield _sum_by_key(pair, np.ones(len(pair), np.int64))
-
-        return _sums(parts())
-
-    counts = docs.select("text").mapInArrow(count, "node long, count long").groupBy("node").agg(F.sum("count").alias("count"))
-    kept = counts.where(F.col("count") * PAIRS >= tokens).toArrow()
-    pair, times = kept["node"].to_numpy(), kept["count"].to_numpy()
-    first, second = np.divmod(pair, max(size, 1))
-    seen = times / (frequent["learnt"] + np.bincount(first, minlength=size))[first]
-    excluded = np.bincount(first, 10 ** frequent["price"][second], size)
-    return frequent | {"pair": pair, "seen": seen, "escape": (1 - np.bincount(first, seen, size)) / (1 - excluded)}
-
-
-def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
+        yield _counts_batch(*_sum_by_key(*map(np.concatenate, zip(*held, strict=True))))
+
+
+def _counts_batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts[:, 0]), pa.array(counts[:, 1])], names=["key", "uses", "learnt"])
+
+
+def count_keys(docs: DataFrame, learns: Column) -> DataFrame:
+    """``key, uses, learnt``: how often each node and word occurs, and how often where ``learns`` holds. Keys of words are negative."""
+    rows = docs.select("text", F.coalesce(learns, F.lit(False)).alias("learns"))
+    counts = rows.mapInArrow(_count_keys, "key long, uses long, learnt long")
+    return counts.groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("learnt").alias("learnt"))
+
+
+def price_nodes(nodes: DataFrame) -> DataFrame:
+    """``node, price``: the probability of each node's byte in its context, from ``node, n`` with n as learnt."""
+    levels = [nodes]
+    for order in range(ORDER - 1, -1, -1):
+        shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
+        levels.append(materialize(levels[-1].groupBy(shorter.alias("node")).agg(F.count_if(F.col("n") > 0).alias("n"))))
+    priced = levels.pop().withColumn("back", F.lit(1 / 256))
+    context = Window.partitionBy(F.shiftright("node", 8))
+    seen, back = F.col("n") > 0, F.col("back")
+    total, kinds = F.sum("n").over(context), F.count_if(seen).over(context)
+    excluded = F.sum(F.when(seen, back).otherwise(0.0)).over(context)
+    escaped = DISCOUNT * kinds / total * back / F.greatest(1 - excluded, back)
+    price = F.when(seen, (F.col("n") - DISCOUNT) / total).when(total > 0, escaped).otherwise(back)
+    for order in range(ORDER + 1):
+        priced = priced.select("node", price.alias("price"))
+        if order < ORDER:
+            shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
+            below = priced.select(F.col("node").alias("shorter"), F.col("price").alias("back"))
+            priced = levels.pop().withColumn("shorter", shorter).join(below, "shorter").select("node", "n", "back")
+    return priced
+
+
+def _most_used(keys: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows: those above the least number of uses, in steps of an eighth of a doubling, that leaves no more."""
+    step = F.floor(F.log2("uses") * 8)
+    sizes = sorted(keys.groupBy(step.alias("step")).count().collect(), reverse=True)
+    fits = np.cumsum([r["count"] for r in sizes]) <= limit
+    least = min((r["step"] for r, ok in zip(sizes, fits, strict=True) if ok), default=None)
+    return keys.where(step >= least if least is not None else F.lit(False)).orderBy("uses")
+
+
+class Cache:
+    """Finds 64-bit keys by two probes. Of keys that share a slot the later stays, and those that lose both slots aren't found."""
+
+    BITS = 22
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.append(keys, np.uint64(0))
+        self.slots = []
+        left = np.arange(len(keys))
+        for probe in range(2):
+            table = np.full(1 << self.BITS, -1, np.int32)
+            slot = self._slot(keys[left], probe)
+            table[slot] = left
+            self.slots.append(table)
+            left = left[table[slot] != left]
+
+    def _slot(self, keys: np.ndarray, probe: int) -> np.ndarray:
+        odd = np.uint64((0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)[probe])
+        return ((keys ^ (keys >> np.uint64(29))) * odd >> np.uint64(64 - self.BITS)).astype(np.int64)
+
+    def find(self, asked: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        at = self.slots[0][self._slot(asked, 0)]
+        at[self.keys[at] != asked] = -1
+        miss = np.flatnonzero(at < 0)
+        other = self.slots[1][self._slot(asked[miss], 1)]
+        other[self.keys[other] != asked[miss]] = -1
+        at[miss] = other
+        return at
+
+
+def score_documents(docs: DataFrame, learns: Column, cached: int = CACHED) -> DataFrame:
     """For each document its tokens, how many are known, and two log10 probabilities.
 
-    ``score`` is that of the model learnt from the rows where ``learns`` holds,
+    ``score`` is that of the trie learnt from the rows where ``learns`` holds,
     ``base_score`` that of single words with one added to each count.
-    ``train_tokens`` counts all that was learnt.
+    ``train_tokens`` counts all that was learnt. ``cached`` nodes and words are
+    broadcast, which changes the time taken and nothing else.
     """
-    words = materialize(word_counts(docs, learns))
-    trie = train(words)
-    uses, tokens, kinds = (x or 0 for x in words.agg(F.sum("uses"), F.sum("learnt"), F.count_if(F.col("learnt") > 0)).first())
-    spelt = materialize(_spelt(words, trie))
-    known = F.col("learnt") > 0
-    excluded = spelt.where(known).agg(F.sum(F.pow(F.lit(10.0), "spelling"))).first()[0] or 0.0
-    escape = np.log10(max(kinds, 1) / max(tokens + kinds, 1) / max(1 - excluded, 1e-6))
-    price = F.when(known, F.log10(F.col("learnt") / F.lit(float(tokens + kinds)))).otherwise(F.col("spelling") + F.lit(float(escape)))
-    priced = spelt.select("hash", "uses", "learnt", price.alias("price"), "is_end")
-
-    often = (F.col("uses") * FREQUENT >= uses) | F.col("is_end")
-    frequent = priced.where(often).toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast(_with_pairs(docs.where(learns), {c: frequent[c].to_numpy() for c in frequent}, tokens))
-    parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _reader(shared), "doc_id long, row long, hash long, times long, n long, known long, base double, score double"
+    counts = materialize(count_keys(docs, learns))
+    is_word = F.col("key") < 0
+    tokens, kinds = (x or 0 for x in counts.where(is_word).agg(F.sum("learnt"), F.count_if(F.col("learnt") > 0)).first())
+    prices = price_nodes(counts.where(~is_word).select(F.col("key").alias("node"), F.col("learnt").alias("n")))
+    values = counts.join(prices, F.col("key") == F.col("node"), "left").select(
+        "key",
+        "uses",
+        (is_word & (F.col("learnt") > 0)).cast("long").alias("known"),
+        F.when(is_word, F.log10(F.col("learnt") + 1)).otherwise(0.0).alias("base"),
+        F.coalesce("price", F.lit(0.0)).alias("price"),
     )
-    rest = priced.where(~often).select("hash", "learnt", "price")
+    values = materialize(values)
+    often = _most_used(values, cached).toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast({c: often[c].to_numpy() for c in ("key", "known", "base", "price")})
+    parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_reader(shared), "doc_id long, row long, key long, n long, known long, base double, score double, own double, rest double")
+    asked = values.select("key", F.col("known").alias("more_known"), F.col("base").alias("more_base"), "price")
+
+    def both(own: str, more: Column) -> Column:
+        return F.sum(F.col(own) + F.when(F.col("n") == 0, more).otherwise(0)).alias(own)
+
     sums = (
-        parts.join(rest, "hash", "left")
+        parts.join(asked, "key", "left")
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.sum("n").alias("n_tokens"),
-            F.sum(F.col("known") + F.when(known, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base") + F.when(F.col("times") > 0, F.col("times") * F.log10(F.col("learnt") + 1)).otherwise(0)).alias("base"),
-            F.sum(F.col("score") + F.when(F.col("times") > 0, F.col("price")).otherwise(0)).alias("score"),
+            both("known", F.col("more_known")),
+            both("base", F.col("more_base")),
+            both("score", F.log10(F.col("own") + F.col("rest") * F.col("price"))),
         )
     )
     base = F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(tokens + kinds + 1)))
-    return sums.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    return sums.select("doc_id", "n_tokens", F.col("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
 
 
 def _reader(shared):
-    """Reads documents: one row of sums for each, and one for each of its words that is not frequent."""
+    """Reads documents: one row of sums for each, and one for each use of a key that isn't broadcast, with ``n`` 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = shared.value
-        table = T.HashTable(frequent["hash"].view(np.uint64))
-        learnt, price = frequent["learnt"], frequent["price"]
-        end = np.flatnonzero(frequent["is_end"])
-        pairs = T.HashTable(frequent["pair"].view(np.uint64))
-        base = np.log10(learnt + 1.0)
-        # The last value of each is for what isn't found, at -1.
-        chance, seen, escape = np.append(10**price, 1.0), np.append(frequent["seen"], 0.0), np.append(frequent["escape"], 1.0)
+        values = shared.value
+        cache = Cache(values["key"].view(np.uint64))
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             size = batch.num_rows
-            n, known, of_base, score = np.ones(size), np.full(size, float((learnt[end] > 0).sum())), np.full(size, base[end].sum()), np.full(size, price[end].sum())
-            rare_rows, rare, times = [], [], []
-            for block in T.blocks(batch.column(1).to_pylist()):
-                starts, stops = T.words(block)
-                of = T.rows_of(block, starts)
-                words = T.span_hashes(T.lower_ascii(block.codes), starts, stops)
-                before, last, used = _seen_before(words ^ T.mix(of.astype(np.uint64)))
-                length = np.bincount(of, minlength=size)
-                at_word = np.arange(len(of)) - np.searchsorted(of, of)
-                at = table.find(words)
-                hit = at >= 0
-                context, pair = _pairs(at, of, len(learnt))
-                follows = pairs.find(pair.view(np.uint64))
-                given = np.where(follows >= 0, seen[follows], escape[context] * chance[at])
-                own = before + MEMORY * np.where(hit | (before == 0), given, 0)
-                ends = np.diff(of, append=-1) != 0
-                n += length
-                known += np.bincount(of[hit], learnt[at[hit]] > 0, size)
-                of_base += np.bincount(of[hit], base[at[hit]], size)
-                score += np.bincount(of, np.log10(own / (at_word + MEMORY)), size)
-                score += np.bincount(of[ends], np.log10(escape[at[ends]]), size)
-                score += np.where(np.isin(np.arange(size), block.rows), np.log10(MEMORY / (length + MEMORY)), 0)
-                ask = last & ~hit
-                rare_rows.append(of[ask])
-                rare.append(words[ask])
-                times.append(used[ask])
-            rare_rows = np.concatenate([np.zeros(0, np.int64), *rare_rows])
-            more = len(rare_rows)
-            # The row of sums asks for a hash of its own number, so that these rows spread over the join.
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([batch.column(0), pa.nulls(more, pa.int64())]),
-                    pa.array(row + np.concatenate([np.arange(size), rare_rows])),
-                    pa.array(np.concatenate([T.mix(np.arange(row, row + size).astype(np.uint64)), *rare]).view(np.int64)),
-                    pa.array(np.concatenate([np.zeros(size, np.int64), *times])),
-                    *(pa.array(np.concatenate([x, np.zeros(more)]).astype(kind)) for x, kind in ((n, np.int64), (known, np.int64), (of_base, float), (score, float))),
-                ],
-                names=["doc_id", "row", "hash", "times", "n", "known", "base", "score"],
-            )
+            n, known, base, score = np.zeros(size, np.int64), np.zeros(size), np.zeros(size), np.zeros(size)
+            for found in read_keys(batch.column(1).to_pylist()):
+                at, word_at = cache.find(found.nodes), cache.find(found.words)
+                of, word_of = found.rows[found.node_pieces], found.rows[found.word_pieces]
+                hit, word_hit = at >= 0, word_at >= 0
+                own, rest = found.memory()
+                score += np.bincount(of[hit], np.log10(own[hit] + rest[hit] * values["price"][at[hit]]), size)
+                n += np.bincount(word_of, minlength=size)
+                known += np.bincount(word_of[word_hit], values["known"][word_at[word_hit]], size)
+                base += np.bincount(word_of[word_hit], values["base"][word_at[word_hit]], size)
+                yield _asked(row + of[~hit], found.nodes[~hit], own[~hit], rest[~hit])
+                ask = np.flatnonzero(~word_hit)
+                yield _asked(row + word_of[ask], found.words[ask], np.ones(len(ask)), np.zeros(len(ask)))
+            # A row of sums asks for a hash of its own number, so that these rows spread over the join.
+            numbers = np.arange(row, row + size)
+            yield _batch(batch.column(0), numbers, T.mix(numbers.astype(np.uint64)), n, known.astype(np.int64), base, score, np.ones(size), np.zeros(size))
             row += size
 
     return run
 
 
-def _seen_before(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each key how often it came before, whether it comes no more, and how often it has come by then."""
-    order = np.argsort(keys, kind="stable")
-    ranked = keys[order]
-    first = np.flatnonzero(np.diff(ranked, prepend=ranked[:1] ^ np.uint64(1)))
-    sizes = np.diff(np.append(first, len(keys)))
-    before, last = np.empty(len(keys), np.int64), np.zeros(len(keys), bool)
-    before[order] = np.arange(len(keys)) - np.repeat(first, sizes)
-    last[order[first + sizes - 1]] = True
-    return before, last, before + 1
+def _asked(row: np.ndarray, key: np.ndarray, own: np.ndarray, rest: np.ndarray) -> pa.RecordBatch:
+    none = np.zeros(len(row), np.int64)
+    return _batch(pa.nulls(len(row), pa.int64()), row, key, none, none, none.astype(float), none.astype(float), own, rest)
+
+
+def _batch(doc_id: pa.Array, row: np.ndarray, key: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
+    names = ["doc_id", "row", "key", "n", "known", "base", "score", "own", "rest"]
+    return pa.RecordBatch.from_arrays([doc_id, pa.array(row), pa.array(key.view(np.int64)), *map(pa.array, more)], names=names)

@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import textwrap
+from collections import Counter
+from functools import cache
 from hashlib import sha256
 from itertools import combinations
+from math import log10
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,27 +194,77 @@ def test_likelihood_uses_the_word_before(spark):
     assert scores[80] < scores[0] - 5
 
 
-def test_chances_after_a_word_add_up_to_one(spark):
-    words, learnt = ["a", "b", "c", "d"], np.array([6, 4, 3, 2])
-    block = next(T.blocks([" ".join(words)]))
-    hashes = T.span_hashes(block.codes, *T.words(block)).view(np.int64)
-    frequent = {"hash": hashes, "learnt": learnt, "price": np.log10(learnt / 19)}
-    model = compression_lm._with_pairs(table(spark, [(1, "a b a b A c d"), (2, "a b c a d"), (3, None)]), frequent, 15)
-    first, second = np.divmod(model["pair"], 4)
-    for word in range(4):
-        own = first == word
-        others = 1 - (learnt[second[own]] / 19).sum()
-        assert model["seen"][own].sum() + model["escape"][word] * others == pytest.approx(1)
-    assert dict(zip(model["pair"].tolist(), model["seen"], strict=True))[1] == pytest.approx(3 / (6 + 3))
-
-
-def test_spelling_probabilities_add_up_to_one():
-    words = ["ab", "abc", "b", "ba", "é"]
-    nodes = next(compression_lm._count_nodes(iter([pa.RecordBatch.from_arrays([pa.array(words)], names=["word"])])))
-    trie = compression_lm.Trie.of_counts(nodes["node"].to_numpy().astype(np.uint64), nodes["count"].to_numpy())
-    one = [chr(b) for b in range(1, 128) if b not in (9, 10, 11, 12, 13, 32)]
-    short = 10 ** trie.price(one)
-    assert 0 < short.sum() < 1 and trie.price(["ab"])[0] > trie.price(["zq"])[0]
+class PlainTrie:
+    """Prediction by partial matching with dictionaries, one byte at a time."""
+
+    def __init__(self, texts):
+        order = compression_lm.ORDER
+        top = Counter(data[i - order : i + 1] for data in map(self.read, texts) for i in range(order, len(data)))
+        self.levels = [top]
+        while len(self.levels) <= order:
+            self.levels.insert(0, Counter(node[1:] for node in self.levels[0]))
+
+    @staticmethod
+    def read(text):
+        words = [w for w in re.split(rb"[\x20\x09-\x0D]+", (text or "").encode().lower()) if w]
+        return b"\n" * compression_lm.ORDER + b"".join(w + b" " for w in words) + b"\n"
+
+    @cache
+    def chances(self, context):
+        """The probability of each of the 256 bytes after ``context``."""
+        shorter = self.chances(context[1:]) if context else [1 / 256] * 256
+        seen = {b: n for b in range(256) if (n := self.levels[len(context)][context + bytes([b])])}
+        if not seen:
+            return shorter
+        total, left = sum(seen.values()), 1 - sum(shorter[b] for b in seen)
+        escape = compression_lm.DISCOUNT * len(seen) / total
+        return [(seen[b] - compression_lm.DISCOUNT) / total if b in seen else escape * shorter[b] / left for b in range(256)]
+
+    def score(self, text):
+        data, before, found = self.read(text), Counter(), 0.0
+        for i in range(compression_lm.ORDER, len(data)):
+            chance = self.chances(data[i - compression_lm.ORDER : i])[data[i]]
+            for order, weight in compression_lm.MEMORY:
+                node, context = (order, data[i - order : i + 1]), (order, data[i - order : i])
+                chance = (before[node] + weight * chance) / (before[context] + weight)
+                before.update([node, context])
+            found += log10(chance)
+        return found
+
+
+def test_likelihoods_match_a_plain_model_whatever_is_broadcast(spark):
+    rng = random.Random(12)
+    texts = [prose(rng, rng.randint(1, 60)) for _ in range(30)] + [None, "", " \t", "\0" * 9, "ÉTÉ  Été\n" * 5, "zzz " * 20, "kaber kaber"] * 2
+    docs = table(spark, list(enumerate(texts)))
+    plain = PlainTrie(texts[:34])
+    for context in (b"", b"k", b" kaber"[:6], b"qqqqqq"):
+        assert sum(plain.chances(context)) == pytest.approx(1)
+    want = [plain.score(t) for t in texts]
+    for cached in (compression_lm.CACHED, 300, 0):
+        rows = compression_lm.score_documents(docs, F.col("doc_id") < 34, cached).collect()
+        assert [r.score for r in sorted(rows, key=lambda r: r.doc_id)] == pytest.approx(want)
+
+
+def test_long_texts_are_read_whole(monkeypatch):
+    text = prose(random.Random(13), 500) + " " + "x" * 700 + " end"
+    whole = next(compression_lm.read_keys([text]))
+    monkeypatch.setattr(T, "LIMIT", 400)
+    parts = list(compression_lm.read_keys([None, text]))
+    assert len(parts) > 5
+    for kind in ("nodes", "words"):
+        assert np.concatenate([getattr(p, kind) for p in parts])[1:].tolist() == getattr(whole, kind).tolist()
+
+
+def test_cache_finds_its_keys_and_no_others():
+    keys = T.mix(np.arange(1, 200_001, dtype=np.uint64))
+    found = compression_lm.Cache(keys[:100_000]).find(keys)
+    assert (found[100_000:] == -1).all() and (found[:100_000] >= 0).mean() > 0.99
+    assert set((found[:100_000] - np.arange(100_000))[found[:100_000] >= 0]) == {0}
+
+
+def test_times_before_are_exact_where_upper_bits_agree():
+    keys = np.array([5, 6, 5, 6, 6, 1 << 60, 5], np.uint64)
+    assert compression_lm._times_before(keys).tolist() == [0, 0, 1, 1, 2, 0, 2]
 
 
 def test_planted_insults_are_found_with_their_place(spark):
