@@ -252,43 +252,34 @@ def score_documents(docs: DataFrame, learns: Column, cached: int = CACHED) -> Da
     is_word = F.col("key") < 0
     tokens, kinds = (x or 0 for x in counts.where(is_word).agg(F.sum("learnt"), F.count_if(F.col("learnt") > 0)).first())
     prices = price_nodes(counts.where(~is_word).select(F.col("key").alias("node"), F.col("learnt").alias("n")))
-    values = counts.join(prices, F.col("key") == F.col("node"), "left").select(
-        "key",
-        "uses",
-        (is_word & (F.col("learnt") > 0)).cast("long").alias("known"),
-        F.when(is_word, F.log10(F.col("learnt") + 1)).otherwise(0.0).alias("base"),
-        F.coalesce("price", F.lit(0.0)).alias("price"),
-    )
-    values = materialize(values)
-    often = _most_used(values, cached).toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast({c: often[c].to_numpy() for c in ("key", "known", "base", "price")})
+    # A word's value is above 0 if it is known.
+    value = F.when(is_word, F.log10(F.col("learnt") + 1)).otherwise(F.col("price"))
+    values = materialize(counts.join(prices, F.col("key") == F.col("node"), "left").select("key", "uses", value.alias("value")))
+    often = _most_used(values, cached).select("key", "value").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((often["key"].to_numpy(), often["value"].to_numpy()))
     parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_reader(shared), "doc_id long, row long, key long, n long, known long, base double, score double, own double, rest double")
-    asked = values.select("key", F.col("known").alias("more_known"), F.col("base").alias("more_base"), "price")
-
-    def both(own: str, more: Column) -> Column:
-        return F.sum(F.col(own) + F.when(F.col("n") == 0, more).otherwise(0)).alias(own)
-
+    word, node = (F.col("n") == 0) & is_word, (F.col("n") == 0) & ~is_word
     sums = (
-        parts.join(asked, "key", "left")
+        parts.join(values.select("key", "value"), "key", "left")
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.sum("n").alias("n_tokens"),
-            both("known", F.col("more_known")),
-            both("base", F.col("more_base")),
-            both("score", F.log10(F.col("own") + F.col("rest") * F.col("price"))),
+            F.sum(F.col("known") + F.when(word & (F.col("value") > 0), 1).otherwise(0)).alias("n_known"),
+            F.sum(F.col("base") + F.when(word, F.col("value")).otherwise(0)).alias("base"),
+            F.sum(F.col("score") + F.when(node, F.log10(F.col("own") + F.col("rest") * F.col("value"))).otherwise(0)).alias("score"),
         )
     )
     base = F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(tokens + kinds + 1)))
-    return sums.select("doc_id", "n_tokens", F.col("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    return sums.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
 
 
 def _reader(shared):
     """Reads documents: one row of sums for each, and one for each use of a key that isn't broadcast, with ``n`` 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = shared.value
-        cache = Cache(values["key"].view(np.uint64))
+        keys, values = shared.value
+        cache = Cache(keys.view(np.uint64))
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             size = batch.num_rows
@@ -298,16 +289,16 @@ def _reader(shared):
                 of, word_of = found.rows[found.node_pieces], found.rows[found.word_pieces]
                 hit, word_hit = at >= 0, word_at >= 0
                 own, rest = found.memory()
-                score += np.bincount(of[hit], np.log10(own[hit] + rest[hit] * values["price"][at[hit]]), size)
+                score += np.bincount(of[hit], np.log10(own[hit] + rest[hit] * values[at[hit]]), size)
                 n += np.bincount(word_of, minlength=size)
-                known += np.bincount(word_of[word_hit], values["known"][word_at[word_hit]], size)
-                base += np.bincount(word_of[word_hit], values["base"][word_at[word_hit]], size)
+                known += np.bincount(word_of[word_hit], values[word_at[word_hit]] > 0, size)
+                base += np.bincount(word_of[word_hit], values[word_at[word_hit]], size)
                 yield _asked(row + of[~hit], found.nodes[~hit], own[~hit], rest[~hit])
                 ask = np.flatnonzero(~word_hit)
-                yield _asked(row + word_of[ask], found.words[ask], np.ones(len(ask)), np.zeros(len(ask)))
+                yield _asked(row + word_of[ask], found.words[ask], np.zeros(len(ask)), np.zeros(len(ask)))
             # A row of sums asks for a hash of its own number, so that these rows spread over the join.
             numbers = np.arange(row, row + size)
-            yield _batch(batch.column(0), numbers, T.mix(numbers.astype(np.uint64)), n, known.astype(np.int64), base, score, np.ones(size), np.zeros(size))
+            yield _batch(batch.column(0), numbers, T.mix(numbers.astype(np.uint64)), n, known.astype(np.int64), base, score, np.zeros(size), np.zeros(size))
             row += size
 
     return run
