@@ -47,7 +47,7 @@ from courtside.session import materialize
 ORDER = 6
 DISCOUNT = 0.3
 MEMORY = ((3, 50.0), (6, 10.0))
-CACHED = 1 << 20
+CACHED = 1 << 21
 END = b"\n"
 _WORD = np.uint64(1 << 63)
 
@@ -179,7 +179,7 @@ def count_keys(docs: DataFrame, learns: Column) -> DataFrame:
 
 
 def price_nodes(nodes: DataFrame) -> DataFrame:
-    """``node, price``: the probability of each node's byte in its context, from ``node, n`` with n as learnt."""
+    """``nodes``, with columns ``node`` and ``n`` (how often it was learnt), with the probability ``price`` of its byte instead of ``n``."""
     levels = [nodes]
     for order in range(ORDER - 1, -1, -1):
         shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
@@ -192,11 +192,11 @@ def price_nodes(nodes: DataFrame) -> DataFrame:
     escaped = DISCOUNT * kinds / total * back / F.greatest(1 - excluded, back)
     price = F.when(seen, (F.col("n") - DISCOUNT) / total).when(total > 0, escaped).otherwise(back)
     for order in range(ORDER + 1):
-        priced = priced.select("node", price.alias("price"))
+        priced = priced.withColumn("price", price).drop("n", "back")
         if order < ORDER:
             shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
             below = priced.select(F.col("node").alias("shorter"), F.col("price").alias("back"))
-            priced = levels.pop().withColumn("shorter", shorter).join(below, "shorter").select("node", "n", "back")
+            priced = levels.pop().withColumn("shorter", shorter).join(below, "shorter").drop("shorter")
     return priced
 
 
@@ -251,10 +251,10 @@ def score_documents(docs: DataFrame, learns: Column, cached: int = CACHED) -> Da
     counts = materialize(count_keys(docs, learns))
     is_word = F.col("key") < 0
     tokens, kinds = (x or 0 for x in counts.where(is_word).agg(F.sum("learnt"), F.count_if(F.col("learnt") > 0)).first())
-    prices = price_nodes(counts.where(~is_word).select(F.col("key").alias("node"), F.col("learnt").alias("n")))
-    # A word's value is above 0 if it is known.
-    value = F.when(is_word, F.log10(F.col("learnt") + 1)).otherwise(F.col("price"))
-    values = materialize(counts.join(prices, F.col("key") == F.col("node"), "left").select("key", "uses", value.alias("value")))
+    nodes = price_nodes(counts.where(~is_word).select(F.col("key").alias("node"), "uses", F.col("learnt").alias("n")))
+    # A word's value is above 0 if it is known; a node's is its price.
+    words = counts.where(is_word).select("key", "uses", F.log10(F.col("learnt") + 1).alias("value"))
+    values = materialize(words.union(nodes.select("node", "uses", "price")))
     often = _most_used(values, cached).select("key", "value").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((often["key"].to_numpy(), often["value"].to_numpy()))
     parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_reader(shared), "doc_id long, row long, key long, n long, known long, base double, score double, own double, rest double")
