@@ -157,10 +157,10 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys, uses = np.unique(own, return_counts=True)
                 held.append((keys, np.stack([uses, uses * learnt], 1)))
                 size += len(keys)
-            if size > 1 << 22:
+            if size > 1 << 21:
                 held = [_sum_by_key(*map(np.concatenate, zip(*held, strict=True)))]
                 size = len(held[0][0])
-                if size > 1 << 21:
+                if size > 1 << 20:
                     yield _counts_batch(*held.pop())
                     size = 0
     if held:
