@@ -83,6 +83,19 @@ def test_standings_stream_counts_copies_once(spark, odd_dir):
     assert same_rows(rows_of(got), rows_of(want))
 
 
+def test_small_files_share_a_micro_batch(spark, odd_dir, tmp_path):
+    runs = {
+        "player_box": lambda source, out: S.run_player_games(spark, source, f"{out}/curated", f"{out}/quarantine", f"{out}/ckpt"),
+        "team_box": lambda source, out: S.run_team_standings(spark, source, f"{out}/standings", f"{out}/ckpt"),
+    }
+    for name, run in runs.items():
+        landing, out = tmp_path / f"{name}-landing", tmp_path / f"{name}-out"
+        landing.mkdir()
+        assert len(land(pq.read_table(f"{odd_dir}/{name}.parquet"), str(landing), name, 6, None)) > 1
+        run(str(landing), str(out))
+        assert [f for f in os.listdir(out / "ckpt" / "commits") if f.isdigit()] == ["0"]
+
+
 def test_a_season_that_loses_its_last_row_is_cleared(spark, tmp_root):
     path = os.path.join(tmp_root, "last_row")
     schema = "player_id int, game_id int, season int, pts int"
