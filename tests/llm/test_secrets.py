@@ -68,6 +68,16 @@ def test_unknown_forms_are_found_and_plain_numbers_are_not(spark):
     assert sum(bool(other[i]) for i in range(600) if i not in keys) <= 10
 
 
+def test_training_takes_every_distinct_finding(spark):
+    """More findings than a shard holds; the numbers are made up."""
+    texts = [(i, f"river {10**9 + i} meadow token={10**12 + i}", "x", "y") for i in range(3 * secret_scan.SHARD)]
+    shards = secret_scan.deal(secret_scan.collect_findings(spark.createDataFrame(texts, SCHEMA))).collect()
+    candidates = {x.value for r in shards for x in r.candidates}
+    secrets = {x.value for r in shards for x in r.examples if x.secret}
+    assert len(shards) > 1 and candidates == {str(10**9 + i) for i in range(len(texts))}
+    assert secrets >= {str(10**12 + i) for i in range(len(texts))}
+
+
 def test_secrets_of_odd_tables(spark, tmp_path):
     long = "river " * 200_000 + "password=abcd1234efgh"
     rows = [(1, None), (2, ""), (2, ""), (3, long), (None, "AKIA" + "A1" * 8), (4, "9" * 100_000)]
