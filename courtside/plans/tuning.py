@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import time
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ from courtside.ml import regression as RG
 from courtside.operators import stats as ST
 from courtside.plans import models as PM
 from courtside.plans import teams as PT
-from courtside.session import materialize, scratch_path
+from courtside.session import in_fixed_order, materialize, scratch_path, side_by_side
 
 # Ridge penalties tried by the grid search: 0.001 to 100 in powers of ten.
 RIDGE_ALPHAS = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
@@ -173,7 +174,9 @@ def grid_search_ridge(spark: SparkSession, root: str, alphas: list[float] | None
 def stack_models(spark: SparkSession, root: str, folds: int = 5, seed: int = 42) -> DataFrame:
     """Ridge and forest out-of-fold predictions plus the features, into a ridge meta-model."""
     train, test = PM.split_train(spark, root)
-    train = materialize(M.fold_column(MP.with_label(train, "target_next"), ["player_id", "season"], folds, seed))
+    # Spread over tasks: a small table lies in few files, and a forest would grow in as few tasks.
+    train = in_fixed_order(MP.with_label(train, "target_next"), "player_id", "season")
+    train = materialize(M.fold_column(train, ["player_id", "season"], folds, seed))
     test = MP.with_label(test, "target_next")
     n = train.count()
     feats = M.MODEL_FEATURES
@@ -184,12 +187,10 @@ def stack_models(spark: SparkSession, root: str, folds: int = 5, seed: int = 42)
         scored = forest.transform(score_rows.withColumn("p_ridge", ridge.prediction()))
         return scored.withColumnRenamed("prediction", "p_forest").select("player_id", "season", "p_ridge", "p_forest")
 
-    oof = None
-    for k in range(folds):
-        part = bases(train.where(F.col("fold") != k), train.where(F.col("fold") == k))
-        oof = part if oof is None else oof.unionByName(part)
-    meta_train = materialize(train.join(oof, ["player_id", "season"]))
-    meta_test = test.join(bases(train, test), ["player_id", "season"])
+    parts = [(train.where(F.col("fold") != k), train.where(F.col("fold") == k)) for k in range(folds)]
+    *oof, tested = side_by_side(lambda rows: bases(*rows), [*parts, (train, test)])
+    meta_train = materialize(train.join(reduce(DataFrame.unionByName, oof), ["player_id", "season"]))
+    meta_test = test.join(tested, ["player_id", "season"])
     meta_feats = feats + ["p_ridge", "p_forest"]
     meta = RG.fit_ridge(meta_train, meta_feats, label="label")
     scored = meta_test.withColumn("prediction", meta.prediction())

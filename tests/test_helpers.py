@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from courtside.operators import frames as FR
 from courtside.operators import linkage
 from courtside.operators import teams as T
 from courtside.plans import serving as SV
+from courtside.session import side_by_side
 from courtside.sources import sinks as K
 from courtside.sources import tables as TB
 
@@ -130,3 +132,8 @@ def test_fuzzy_names_match_a_brute_force(spark):
             want[a] = -best[1]
     found = linkage.fuzzy_match(spark.createDataFrame([(a,) for a in asked], "norm string"), spark.createDataFrame(list(enumerate(known)), "player_id long, norm string"))
     assert len(want) > 40 and {r.norm: r.player_id for r in found.collect()} == want
+
+
+def test_side_by_side_work_overlaps_and_keeps_its_order():
+    both = threading.Barrier(2, timeout=30)
+    assert side_by_side(lambda i: (both.wait(), i)[1], range(4), 2) == [0, 1, 2, 3]
