@@ -13,6 +13,7 @@ from courtside.functions import columns as C
 from courtside.operators import frames as FR
 from courtside.operators import linkage
 from courtside.operators import teams as T
+from courtside.plans import reports as PR
 from courtside.plans import serving as SV
 from courtside.session import side_by_side
 from courtside.sources import sinks as K
@@ -134,6 +135,17 @@ def test_fuzzy_names_match_a_brute_force(spark):
     assert len(want) > 40 and {r.norm: r.player_id for r in found.collect()} == want
 
 
+def scan_steps(df) -> list[str]:
+    """Of each scan in the plan, what its tasks do before their rows are shuffled."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [part for part in plan.split("Exchange")[1:] if "FileScan" in part]
+
+
+def test_copies_are_counted_after_rows_are_dealt_by_key(spark, small_dir):
+    steps = [s for s in scan_steps(PR.data_audit(spark, small_dir)) if "player_name" in s]
+    assert steps and not any("Aggregate" in s for s in steps)
+
+
 def test_side_by_side_work_overlaps_and_keeps_its_order():
     both = threading.Barrier(2, timeout=30)
     assert side_by_side(lambda i: (both.wait(), i)[1], range(4), 2) == [0, 1, 2, 3]
