@@ -23,7 +23,7 @@ from courtside.operators import teams as T
 from courtside.operators.rating import attach_scalar
 from courtside.plans import players as PP
 from courtside.plans import teams as PT
-from courtside.session import in_fixed_order, materialize, scratch_path
+from courtside.session import in_fixed_order, materialize, scratch_path, side_by_side
 from courtside.sources.sinks import publish
 from courtside.sources.tables import read_table
 
@@ -193,19 +193,21 @@ def forecast_seasons(games: DataFrame, folder: str) -> DataFrame:
     seasons = [r.season for r in games.select("season").distinct().orderBy("season").collect()]
     flags = [f"{f}_missing" for f in PREGAME_FEATURES[1:]]
     games = materialize(in_fixed_order(games.withColumns({f"{f}_missing": F.col(f).isNull().cast("double") for f in PREGAME_FEATURES[1:]}), "game_id"))
-    out = []
-    for season in seasons:
+
+    def forecast(season: int) -> DataFrame | None:
         known = games.where(F.col("season") < season)
         means = known.agg(F.avg("home_win").alias("base"), F.count(F.lit(1)).alias("n"), *[F.coalesce(F.avg(f), F.lit(0.0)).alias(f) for f in PREGAME_FEATURES]).first()
         if means.base is None or not 0 < means.base < 1:
-            continue
+            return None
         fill = {f: means[f] for f in PREGAME_FEATURES}
         plain = [F.coalesce(F.col(f).cast("double"), F.lit(v)).alias(f) for f, v in fill.items()]
         train = MP.with_label(known, "home_win").select("label", *plain, *flags)
         model = MP.pipeline([*PREGAME_FEATURES, *flags], MP.classifiers(means.n)["logistic"].setRegParam(0.01), impute=False).fit(train)
         MP.save(model, f"{folder}/models/{season}")
         asked = games.where(F.col("season") == season).select("game_id", "season", "home_win", *plain, *flags)
-        out.append(MP.probability_of_one(model.transform(asked)).select("game_id", "season", "proba", (F.col("proba") > 0.5).cast("int").alias("pred"), F.lit(means.base).alias("baseline"), "home_win"))
+        return MP.probability_of_one(model.transform(asked)).select("game_id", "season", "proba", (F.col("proba") > 0.5).cast("int").alias("pred"), F.lit(means.base).alias("baseline"), "home_win")
+
+    out = [df for df in side_by_side(forecast, seasons) if df is not None]
     if not out:
         return games.sparkSession.createDataFrame([], "game_id string, season int, proba double, pred int, baseline double, home_win int")
     forecasts = publish(reduce(DataFrame.union, out), f"{folder}/forecasts")
