@@ -13,6 +13,7 @@ from courtside.functions import columns as C
 from courtside.operators import frames as FR
 from courtside.operators import linkage
 from courtside.operators import teams as T
+from courtside.plans import players as PP
 from courtside.plans import reports as PR
 from courtside.plans import serving as SV
 from courtside.session import side_by_side
@@ -141,6 +142,11 @@ def scan_steps(df) -> list[str]:
     return [part for part in plan.split("Exchange")[1:] if "FileScan" in part]
 
 
+def test_lines_are_dealt_by_key_before_they_are_sorted(spark, small_dir):
+    (steps,) = scan_steps(PP.ingest_player_games(spark, small_dir))
+    assert "Sort" not in steps and "WindowGroupLimit" not in steps
+
+
 def test_copies_are_counted_after_rows_are_dealt_by_key(spark, small_dir):
     steps = [s for s in scan_steps(PR.data_audit(spark, small_dir)) if "player_name" in s]
     assert steps and not any("Aggregate" in s for s in steps)
