@@ -9,6 +9,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 from collections import Counter
 from functools import cache
 from hashlib import sha256
@@ -17,6 +18,7 @@ from math import log10
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -255,6 +257,44 @@ def test_long_texts_are_read_whole(monkeypatch):
         assert np.concatenate([getattr(p, kind) for p in parts])[1:].tolist() == getattr(whole, kind).tolist()
 
 
+def test_reading_many_texts_takes_little_memory():
+    rng = random.Random(14)
+    texts = [prose(rng, 400) for _ in range(800)]
+    tracemalloc.start()
+    try:
+        read = 0
+        for found in compression_lm.read_keys(texts):
+            found.memory()
+            read += len(found.nodes)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert read == 800 * (400 * 6 + 1) and peak < 50_000_000
+
+
+@pytest.mark.parametrize("held", [500, compression_lm.HELD])
+def test_keys_are_counted_exactly_in_small_batches(monkeypatch, held):
+    monkeypatch.setattr(compression_lm, "HELD", held)
+    monkeypatch.setattr(compression_lm, "BLOCK", 300)
+    rng = random.Random(15)
+    texts = [prose(rng, rng.randint(0, 60)) for _ in range(60)] + [None]
+    learns = [i % 3 > 0 for i in range(len(texts))]
+    want = {}
+    for text, learnt in zip(texts, learns, strict=True):
+        for found in compression_lm.read_keys([text]):
+            for key in np.concatenate([found.nodes, found.words]).view(np.int64).tolist():
+                uses, taught = want.get(key, (0, 0))
+                want[key] = (uses + 1, taught + learnt)
+    rows = pa.record_batch({"text": texts, "learns": learns})
+    got = {}
+    for batch in compression_lm._count_keys(iter([rows.slice(0, 30), rows.slice(30)])):
+        assert batch.num_rows <= 300
+        for key, uses, taught in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            before = got.get(key, (0, 0))
+            got[key] = (before[0] + uses, before[1] + taught)
+    assert got == want and min(want) < 0 < max(want)
+
+
 def test_cache_finds_its_keys_and_no_others():
     keys = T.mix(np.arange(1, 200_001, dtype=np.uint64))
     found = compression_lm.Cache(keys[:100_000]).find(keys)
